@@ -22,11 +22,13 @@ from roadlens.plans.rollups import VEHICLE_GROUPS_SQL_CTE, accidents_with_victim
 from roadlens.schemas import KEY
 from roadlens.sources.tables import SourceTables
 
-_CASUALTIES = [
-    F.count(F.lit(1)).alias("accidents"),
-    F.sum("injured").cast("long").alias("injured"),
-    F.sum("fatalities").cast("long").alias("fatalities"),
-]
+
+def _casualties() -> list:
+    return [
+        F.count(F.lit(1)).alias("accidents"),
+        F.sum("injured").cast("long").alias("injured"),
+        F.sum("fatalities").cast("long").alias("fatalities"),
+    ]
 
 
 def accidents_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def accidents_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = accidents_with_victims(t).select(
         (F.floor(d / 10000)).cast("int").alias("year"), (F.floor(d / 100) % 100).cast("int").alias("month"),
         "injured", "fatalities")
-    return rows.groupBy("year", "month").agg(*_CASUALTIES,
+    return rows.groupBy("year", "month").agg(*_casualties(),
                                              F.count_if(F.col("fatalities") > 0).alias("fatal_accidents"))
 
 
@@ -55,7 +57,7 @@ def accidents_by_road_km_band(spark: SparkSession, source_dir: str, band_km: int
     band = (F.floor(F.col("num_km") / band_km) * band_km).cast("int")
     rows = accidents_with_victims(t).select(
         F.col("nome_reduzido_rodovia").alias("road"), band.alias("band_start"), "injured", "fatalities")
-    return rows.groupBy("road", "band_start").agg(*_CASUALTIES)
+    return rows.groupBy("road", "band_start").agg(*_casualties())
 
 
 def top_hotspot_km(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
