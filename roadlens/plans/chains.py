@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import parse_yyyymmdd, seconds_of_day
+from roadlens.operators.density import density_clusters
 from roadlens.operators.proximity import proximity_groups
 from roadlens.plans.accident_set import ACCIDENTS_SQL_CTE, accident_rows
 from roadlens.schemas import KEY
@@ -63,3 +64,24 @@ SELECT c AS cod_concessionaria, n AS num_ocorrencia, label[1] AS chain_id,
        count(*) OVER (PARTITION BY label) AS chain_size
 FROM lab
 """
+
+
+def density_hotspot_clusters(spark: SparkSession, source_dir: str, eps_metres: int = 500, min_points: int = 5
+                             ) -> DataFrame:
+    """Dense stretches of accidents along each road, for hotspot maps; sparse accidents are left as noise.
+
+    An accident is a core point when at least ``min_points`` accidents (itself included) lie within
+    ``eps_metres`` on the same road; clusters are runs of core points with gaps of at most ``eps_metres`` plus the
+    border accidents near them. ``cluster_id`` is the road and the km of the cluster's first core accident.
+    """
+    t = SourceTables(spark, source_dir)
+    rows = accident_rows(t).filter(F.col("num_km").isNotNull()).select(
+        *KEY, F.col("nome_reduzido_rodovia").alias("road"),
+        (F.col("num_km").cast("long") * 1000 + F.coalesce(F.col("qtd_complemento"), F.lit(0))).alias("pos"))
+    clustered = density_clusters(rows, eps=eps_metres, min_points=min_points)
+    cluster_id = F.when(F.col("cluster_start").isNotNull(),
+                        F.concat(F.col("road"), F.lit("@"), F.format_string("%.3f", F.col("cluster_start") / 1000.0)))
+    out = clustered.select(*KEY, "road", (F.col("pos") / 1000.0).alias("km"), "role", cluster_id.alias("cluster_id"))
+    sizes = out.filter(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("cluster_size"))
+    return out.join(sizes, "cluster_id", "left").select(*KEY, "road", "km", "role", "cluster_id", "cluster_size")
