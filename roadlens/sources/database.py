@@ -23,22 +23,23 @@ SOURCE_TABLES = {
 
 
 def date_ranges(first: dt.date, last: dt.date, partitions: int) -> list[tuple[int, int]]:
-    """Split [first, last] into at most ``partitions`` contiguous day ranges as yyyymmdd integer pairs."""
+    """Split [first, last] into at most ``partitions`` ranges of yyyymmdd integers.
+
+    Boundaries fall on real days, but the ranges are contiguous over the integers, so a stored impossible date
+    such as 20210229 still falls in exactly one range.
+    """
     days = (last - first).days + 1
     if days <= 0:
         return []
     parts = max(1, min(partitions, days))
     step = -(-days // parts)
-    out = []
-    for i in range(0, days, step):
-        lo = first + dt.timedelta(days=i)
-        hi = min(last, lo + dt.timedelta(days=step - 1))
-        out.append((int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d"))))
-    return out
+    starts = [int((first + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(0, days, step)]
+    ends = [s - 1 for s in starts[1:]] + [int(last.strftime("%Y%m%d"))]
+    return list(zip(starts, ends))
 
 
 def period_predicates(column: str, first: dt.date, last: dt.date, partitions: int) -> list[str]:
-    """One SQL predicate per range. Integer dates that are not real days (such as 20210229) stay in their range."""
+    """One SQL predicate per range; together they cover every integer of the period exactly once."""
     return [f"{column} BETWEEN {lo} AND {hi}" for lo, hi in date_ranges(first, last, partitions)]
 
 
