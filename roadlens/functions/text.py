@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 # The source system's "not reported" marker.
 SENTINEL = "NÃO INFORMADO"
 
-# Code points with the Unicode White_Space property, as a Java regex character class body.
-WHITESPACE_CLASS = "\\t\\n\\u000B\\f\\r \\u0085\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
-
-_OUTER_WS = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
-_ONLY_WS = f"^[{WHITESPACE_CLASS}]+$"
+# Code points with the Unicode White_Space property.
+WHITESPACE_CHARS = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c: Column | str) -> Column:
@@ -24,8 +22,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace; inner spaces stay."""
-    return F.regexp_replace(col_of(c), _OUTER_WS, "")
+    """Remove leading and trailing Unicode whitespace; inner spaces stay (a character-set trim, no regex)."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -44,7 +42,8 @@ def standardise_text(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for non-empty text made only of Unicode whitespace."""
-    return col_of(c).rlike(_ONLY_WS)
+    c = col_of(c)
+    return (c != F.lit("")) & (strip_unicode(c) == F.lit(""))
 
 
 def fallback_if_unreported(value: Column | str, fallback: Column | str) -> Column:
