@@ -6,7 +6,7 @@ greatest update time; ties go to the row that is greatest column by column in ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.schemas import KEY
@@ -15,14 +15,13 @@ from roadlens.schemas import KEY
 def current_rows(df: DataFrame, key: list[str] | None = None, version_col: str = "dt_atualizacao") -> DataFrame:
     """One row per key: the current version.
 
-    Written as a grouped ``max`` over a struct led by the version column, so the comparison is exactly "greatest
-    version, then greatest row column by column" (Spark orders struct fields with nulls lowest). The aggregate runs
-    map-side first, so a key's re-deliveries collapse before the shuffle, and the result stays hash-partitioned
-    by key, which later key joins reuse without another exchange.
+    A ``row_number`` over the key ordered by the version and then every other column, descending with nulls last
+    (nulls lowest). It is one shuffle on the key and a sort; re-deliveries are a small share of rows, so a map-side
+    pre-aggregation would cost a sort and save little. The result stays hash-partitioned by key, which later key
+    joins reuse without another exchange. Identical re-deliveries tie completely, and either copy is the same row.
     """
     key = key or KEY
-    cols = df.columns
-    ordered = [version_col] + [c for c in cols if c != version_col]
-    packed = F.struct(*[F.col(c) for c in ordered]).alias("__row")
-    latest = df.groupBy(*key).agg(F.max(packed).alias("__row"))
-    return latest.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
+    order = [F.col(version_col).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in df.columns
+                                                      if c != version_col and c not in key]
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
