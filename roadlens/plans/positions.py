@@ -165,3 +165,94 @@ p AS (SELECT DISTINCT k.cod_concessionaria, k.num_ocorrencia, s.reg_adm_sp, s.ju
         AND s.km_inicial <= k.km AND k.km <= s.km_final)
 SELECT reg_adm_sp, jurisdicao, count(*) AS accidents FROM p GROUP BY 1, 2
 """
+
+
+def lot_road_id(lot_label: F.Column, road: F.Column) -> F.Column:
+    """Road length id from an operator label 'Lnn-NAME' and a road: 'nn_ROAD', spaces removed from the road."""
+    lot = F.regexp_extract(lot_label, "^L([0-9]+)-", 1)
+    return F.when(lot != F.lit(""), F.concat(F.lpad(lot, F.greatest(F.length(lot), F.lit(2)), "0"), F.lit("_"),
+                                             remove_spaces(road)))
+
+
+def accident_rate_by_extension_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents per km of each concession stretch (lot and road), the exposure the road length table measures.
+
+    Accidents get the id of their operator's lot and road; stretches under concession sum their lengths by the same
+    id (lot padded to two characters, road without spaces). One row per stretch with a positive length.
+    """
+    from roadlens.operators.recode import operator_label
+
+    t = SourceTables(spark, source_dir)
+    per_code_road = accident_rows(t).groupBy("cod_concessionaria", "nome_reduzido_rodovia").agg(
+        F.count(F.lit(1)).alias("n"))
+    labelled = operator_label(per_code_road, t.recode_entry)
+    acc = labelled.select(lot_road_id(F.col("operator"), F.col("nome_reduzido_rodovia")).alias("id_extensao"), "n")
+    acc = acc.filter(F.col("id_extensao").isNotNull()).groupBy("id_extensao").agg(F.sum("n").alias("accidents"))
+    seg = t.road_segment.df.filter((F.col("administracao") == F.lit("CONCESSIONADA")) & F.col("lote").isNotNull()
+                                   & F.col("rodovia").isNotNull())
+    stretch = seg.groupBy(lot_extension_id("lote", remove_spaces("rodovia")).alias("id_extensao")).agg(
+        F.coalesce(F.sum("extensao"), F.lit(0.0)).alias("extensao")).filter(F.col("extensao") > 0)
+    out = stretch.join(acc, "id_extensao", "left").withColumn(
+        "accidents", F.coalesce(F.col("accidents"), F.lit(0)).cast("long"))
+    return out.select("id_extensao", "extensao", "accidents",
+                      (F.col("accidents") / F.col("extensao")).alias("accidents_per_km"))
+
+
+def accidents_per_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents, injured and fatalities on each road segment, and accidents per km of the segment.
+
+    Each accident counts on every segment whose closed interval contains its km (both segments at a shared
+    boundary). Segments without accidents are listed with zeros.
+    """
+    from roadlens.plans.rollups import accidents_with_victims
+
+    t = SourceTables(spark, source_dir)
+    acc = accidents_with_victims(t).select("nome_reduzido_rodovia", "injured", "fatalities",
+                                           km_decimal("num_km", "qtd_complemento").alias("km"))
+    # A segment delivered twice is one stretch of road: match against distinct (road, start, end).
+    distinct_segs = t.road_segment.derive(t.road_segment.df.filter(
+        F.col("km_inicial").isNotNull() & F.col("km_final").isNotNull() & (F.col("km_inicial") <= F.col("km_final"))
+    ).select("rodovia", "km_inicial", "km_final").distinct())
+    placed = segment_match(acc, "nome_reduzido_rodovia", "km", distinct_segs,
+                           {"rodovia": "seg_rodovia", "km_inicial": "seg_ini", "km_final": "seg_fim"}, how="inner")
+    counts = placed.groupBy("seg_rodovia", "seg_ini", "seg_fim").agg(
+        F.count(F.lit(1)).alias("accidents"), F.sum("injured").cast("long").alias("injured"),
+        F.sum("fatalities").cast("long").alias("fatalities"))
+    segs = distinct_segs.df.select(F.col("rodovia").alias("seg_rodovia"), F.col("km_inicial").alias("seg_ini"),
+                                   F.col("km_final").alias("seg_fim"))
+    out = segs.join(counts, ["seg_rodovia", "seg_ini", "seg_fim"], "left").fillna(
+        0, subset=["accidents", "injured", "fatalities"])
+    length = F.col("seg_fim") - F.col("seg_ini")
+    return out.select(remove_spaces("seg_rodovia").alias("road"), F.col("seg_rodovia").alias("rodovia"),
+                      F.col("seg_ini").alias("km_inicial"), F.col("seg_fim").alias("km_final"), "accidents",
+                      "injured", "fatalities",
+                      F.when(length > 0, F.col("accidents") / length).alias("accidents_per_km"))
+
+
+ACCIDENT_RATE_BY_EXTENSION_ID_SQL = _BASE + """
+, a AS (SELECT coalesce((SELECT DISTINCT valor_destino FROM recode_entry WHERE dominio = 'concessionaria'
+                 AND valor_origem = CAST(cod_concessionaria AS VARCHAR)), CAST(cod_concessionaria AS VARCHAR)) AS op,
+               nome_reduzido_rodovia AS road FROM accidents),
+ai AS (SELECT CASE WHEN length(lot) >= 2 THEN lot ELSE lpad(lot, 2, '0') END || '_' || replace(road, ' ', '') AS id
+       FROM (SELECT regexp_extract(op, '^L([0-9]+)-', 1) AS lot, road FROM a) WHERE lot <> ''),
+ac AS (SELECT id, count(*) AS n FROM ai GROUP BY id),
+s AS (SELECT CASE WHEN length(lote) >= 2 THEN lote ELSE lpad(lote, 2, '0') END || '_' || replace(rodovia, ' ', '') AS id,
+             coalesce(sum(extensao), 0.0) AS extensao
+      FROM road_segment WHERE administracao = 'CONCESSIONADA' AND lote IS NOT NULL AND rodovia IS NOT NULL GROUP BY 1)
+SELECT s.id AS id_extensao, s.extensao, coalesce(ac.n, 0) AS accidents, coalesce(ac.n, 0) / s.extensao AS accidents_per_km
+FROM s LEFT JOIN ac USING (id) WHERE s.extensao > 0
+"""
+
+ACCIDENTS_PER_SEGMENT_SQL = _BASE + f"""
+, k AS (SELECT nome_reduzido_rodovia AS road, injured, fatalities, {SQL_KM} AS km FROM accident_victims),
+segs AS (SELECT DISTINCT rodovia, km_inicial, km_final FROM road_segment
+         WHERE km_inicial IS NOT NULL AND km_final IS NOT NULL AND km_inicial <= km_final),
+c AS (SELECT s.rodovia, s.km_inicial, s.km_final, count(k.road) AS accidents,
+             CAST(coalesce(sum(k.injured), 0) AS BIGINT) AS injured,
+             CAST(coalesce(sum(k.fatalities), 0) AS BIGINT) AS fatalities
+      FROM segs s LEFT JOIN k ON replace(s.rodovia, ' ', '') = k.road AND s.km_inicial <= k.km AND k.km <= s.km_final
+      GROUP BY 1, 2, 3)
+SELECT replace(rodovia, ' ', '') AS road, rodovia, km_inicial, km_final, accidents, injured, fatalities,
+       CASE WHEN km_final - km_inicial > 0 THEN accidents / (km_final - km_inicial) END AS accidents_per_km
+FROM c
+"""
