@@ -28,12 +28,18 @@ def _with_context(df: DataFrame, eps: int) -> DataFrame:
 
 def density_clusters(events: DataFrame, eps: int = 500, min_points: int = 5) -> DataFrame:
     """Adds ``role`` ('core', 'border', 'noise') and ``cluster_start`` (position of the cluster's first core event,
-    null for noise) to events with columns ``road`` and ``pos`` (integer position, e.g. metres)."""
-    ctx = _with_context(events, eps)
+    null for noise) to events with columns ``road`` and ``pos`` (integer position, e.g. metres).
+
+    Events at the same position share their role and cluster, so the work runs on distinct (road, pos) with a
+    count: a bin of ``eps`` integer positions holds at most ``eps`` rows however many events pile up in it, and
+    the result is joined back to the events at the end.
+    """
+    positions = events.groupBy("road", "pos").agg(F.count(F.lit(1)).alias("__n"))
+    ctx = _with_context(positions, eps)
     part = ["road", "part_bin"]
     near = Window.partitionBy(*part).orderBy("pos").rangeBetween(-eps, eps)
-    counted = ctx.withColumn("neighbours", F.count(F.lit(1)).over(near)).filter("is_home").drop("is_home", "part_bin")
-    core = counted.withColumn("is_core", F.col("neighbours") >= min_points).drop("neighbours")
+    counted = ctx.withColumn("neighbours", F.sum("__n").over(near)).filter("is_home").drop("is_home", "part_bin")
+    core = counted.withColumn("is_core", F.col("neighbours") >= min_points).drop("neighbours", "__n")
 
     # Cluster starts: a core event whose previous core event on the road is farther than eps (or absent).
     cores = core.filter("is_core").select("road", "home_bin", "pos")
@@ -56,7 +62,7 @@ def density_clusters(events: DataFrame, eps: int = 500, min_points: int = 5) ->
     core_cluster = (starts.join(carry, ["road", "home_bin"])
                     .withColumn("cluster_start", F.coalesce(F.max(F.when(F.col("is_start"), F.col("pos"))).over(running),
                                                             F.col("carried_start")))
-                    .select("road", "pos", "cluster_start").distinct())
+                    .select("road", "pos", "cluster_start"))
 
     # Border events: nearest core event within eps, looked up among the bin's context copies.
     core_c = core.join(core_cluster, ["road", "pos"], "left")
@@ -83,5 +89,5 @@ def density_clusters(events: DataFrame, eps: int = 500, min_points: int = 5) ->
     out = looked.withColumn("cluster_start", F.when(F.col("is_core"), F.col("cluster_start")).otherwise(border_start))
     role = F.when(F.col("is_core"), F.lit("core")).when(F.col("cluster_start").isNotNull(), F.lit("border")).otherwise(
         F.lit("noise"))
-    keep = [c for c in events.columns]
-    return out.select(*keep, role.alias("role"), "cluster_start")
+    labelled = out.select("road", "pos", role.alias("role"), "cluster_start")
+    return events.join(labelled, ["road", "pos"], "left").select(*events.columns, "role", "cluster_start")

@@ -86,8 +86,12 @@ def _diagonal_edges(ev: DataFrame, km_gap: float, seconds_gap: int, dt_sign: int
     time among p.km >= q.km - km_gap; with dt_sign = -1 (q earlier), p.t <= q.t + seconds_gap, so the best partner
     has the least time. Both are running extremes over the pair's events sorted by km descending.
     """
-    lower = ev.select("road", "kc", "tc", "cell", "km", "t")
-    upper = ev.select("road", "kc", "tc", "cell", "km", "t")
+    # Only each cell's extreme time per position matters for the test, which bounds a window partition by the
+    # number of distinct positions in a cell (at most km_gap for integer positions), however dense the cell is.
+    lower_t = F.max("t") if dt_sign > 0 else F.min("t")
+    upper_t = F.min("t") if dt_sign > 0 else F.max("t")
+    lower = ev.groupBy("road", "kc", "tc", "cell", "km").agg(lower_t.alias("t"))
+    upper = ev.groupBy("road", "kc", "tc", "cell", "km").agg(upper_t.alias("t"))
     pair_lower = lower.select(
         "road", F.col("kc").alias("pkc"), F.col("tc").alias("ptc"), F.col("cell").alias("pcell"),
         F.col("km").alias("key"), F.lit(0).alias("kind"), F.col("t").alias("val"), F.lit(None).cast("long").alias("need"))
