@@ -14,6 +14,37 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+# Row counts already measured in this process, keyed by the plan and the exact input files (path, size, mtime), so
+# a dimension is counted once and counted again only when its files change.
+_MEASURED: dict = {}
+
+
+def _file_signature(df: DataFrame):
+    files = sorted(df.inputFiles())
+    if not files:
+        return None
+    jvm = df.sparkSession._jvm
+    conf = df.sparkSession._jsc.hadoopConfiguration()
+    sig = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        sig.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(sig)
+
+
+def measured_rows(df: DataFrame) -> int:
+    """Row count of ``df``, reused while its plan and input files are unchanged."""
+    sig = _file_signature(df)
+    key = (df.semanticHash(), sig) if sig is not None else None
+    if key is not None and key in _MEASURED:
+        return _MEASURED[key]
+    n = df.count()
+    if key is not None:
+        _MEASURED[key] = n
+    return n
+
+
 class Dimension:
     """A small table with a measured row count, joined by broadcast when the count allows it."""
 
@@ -25,7 +56,7 @@ class Dimension:
     @property
     def rows(self) -> int:
         if self._rows is None:
-            self._rows = self.df.count()
+            self._rows = measured_rows(self.df)
         return self._rows
 
     @property

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import in_period, in_valid_period
-from roadlens.operators.versions import current_rows
 from roadlens.schemas import ACCIDENT, KEY, OCCURRENCE
 from roadlens.sources.tables import SourceTables
 
@@ -50,17 +49,18 @@ def accident_rows(tables: SourceTables, period: str = "valid", as_of: dt.date |
     ``period='valid'`` keeps real 2020–2026 dates (reports); ``period='slices'`` applies the year-sliced rule with
     ``as_of`` and ``years`` (extracts).
     """
-    occ = closed_reportable(current_rows(tables.occurrence))
+    slice_years = list(years) if period == "slices" and years is not None else None
+    occ = closed_reportable(tables.current_occurrence(slice_years))
     d = F.col("data_ocorrencia")
     occ = occ.filter(in_valid_period(d) if period == "valid" else in_period(d, as_of, years))
-    acc = current_rows(tables.accident).filter(F.col("cod_status") == F.lit("F"))
+    acc = tables.current_accident().filter(F.col("cod_status") == F.lit("F"))
     acc = acc.select(*KEY, *ACCIDENT_ONLY_COLUMNS)
     return occ.join(acc, KEY, "inner")
 
 
 def current_occurrence_period(tables: SourceTables, as_of: dt.date | None, years=None) -> DataFrame:
     """Keys whose current occurrence row lies in the year-sliced period, whatever its status, flags or road."""
-    occ = current_rows(tables.occurrence)
+    occ = tables.current_occurrence(list(years) if years is not None else None)
     d = F.col("data_ocorrencia")
     return occ.filter(in_period(d, as_of, years)).select(*KEY, (F.floor(d / 10000)).cast("int").alias("year"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.dates import parse_yyyymmdd
 from roadlens.functions.text import SENTINEL, clean_text
 from roadlens.operators.recode import operator_label
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import tables_of
 
 # HyperLogLog sketch size (log2 of buckets): relative standard error about 1.04 / sqrt(2^14), under 1%.
 HLL_LG_K = 14
@@ -22,7 +22,7 @@ def approx_distinct_municipalities(spark: SparkSession, source_dir: str) -> Data
     A mergeable HLL sketch is built per operator code (partial sketches per task), and sketches of codes that share
     a label are unioned, so no task ever holds the distinct values themselves.
     """
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     m = clean_text("nome_municipio")
     rows = t.occurrence.select("cod_concessionaria", m.alias("municipality")).filter(
         F.col("municipality").isNotNull() & (F.col("municipality") != F.lit("")) &
@@ -34,7 +34,7 @@ def approx_distinct_municipalities(spark: SparkSession, source_dir: str) -> Data
 
 def approx_arrival_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 95th percentile, in hours, of arrival delay after the event day's midnight."""
-    occ = SourceTables(spark, source_dir).occurrence
+    occ = tables_of(spark, source_dir).occurrence
     d = parse_yyyymmdd("data_ocorrencia")
     lag = F.timestamp_diff("MICROSECOND", d.cast("timestamp_ntz"), F.col("dt_atualizacao")) / F.lit(3.6e9)
     rows = occ.filter(d.isNotNull()).select("cod_concessionaria", lag.alias("lag_hours"))
@@ -50,7 +50,7 @@ def approx_top_vehicle_strings(spark: SparkSession, source_dir: str, top: int =
     Counts are grouped aggregates combined map-side, so they are exact, which is within any approximate bound;
     the total row count is a single scalar used as the floor.
     """
-    v = SourceTables(spark, source_dir).vehicle
+    v = tables_of(spark, source_dir).vehicle
     values = v.select(F.col("desc_grupo_veic_concessionaria").alias("value")).filter(F.col("value").isNotNull())
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("est_rows"))
     total = values.count()
@@ -65,5 +65,5 @@ def stratified_accident_sample(spark: SparkSession, source_dir: str, fraction: f
     A Bernoulli draw per row needs no per-operator state and no shuffle; the same seed and input layout give the
     same sample.
     """
-    acc = SourceTables(spark, source_dir).accident
+    acc = tables_of(spark, source_dir).accident
     return acc.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -14,7 +14,7 @@ from roadlens.operators.density import density_clusters
 from roadlens.operators.proximity import proximity_groups
 from roadlens.plans.accident_set import ACCIDENTS_SQL_CTE, accident_rows
 from roadlens.schemas import KEY
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import tables_of
 
 # Link thresholds: 500 metres along the road and 3600 seconds.
 CHAIN_METRES = 500
@@ -28,7 +28,7 @@ def accident_event_chains(spark: SparkSession, source_dir: str, metres: int = CH
     Positions are whole metres (km × 1000 + complement) and times whole seconds, so the thresholds are compared
     exactly, without floating-point rounding.
     """
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     secs = seconds_of_day("hora_ocorrencia")
     rows = accident_rows(t).filter(secs.isNotNull() & F.col("num_km").isNotNull()).select(
         *KEY, F.col("nome_reduzido_rodovia").alias("road"),
@@ -74,7 +74,7 @@ def density_hotspot_clusters(spark: SparkSession, source_dir: str, eps_metres: i
     ``eps_metres`` on the same road; clusters are runs of core points with gaps of at most ``eps_metres`` plus the
     border accidents near them. ``cluster_id`` is the road and the km of the cluster's first core accident.
     """
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accident_rows(t).filter(F.col("num_km").isNotNull()).select(
         *KEY, F.col("nome_reduzido_rodovia").alias("road"),
         (F.col("num_km").cast("long") * 1000 + F.coalesce(F.col("qtd_complemento"), F.lit(0))).alias("pos"))

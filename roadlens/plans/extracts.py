@@ -17,7 +17,7 @@ from roadlens.plans.accident_set import (
     CURRENT_ACCIDENT_SQL, CURRENT_OCCURRENCE_SQL, PERIOD_END, accident_rows, current_occurrence_period,
 )
 from roadlens.schemas import KEY
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import SourceTables, tables_of
 
 
 def accident_extract_rows(tables: SourceTables, as_of: dt.date = PERIOD_END, years=None) -> DataFrame:
@@ -28,7 +28,7 @@ def accident_extract_rows(tables: SourceTables, as_of: dt.date = PERIOD_END, yea
 
 def accident_extract(spark: SparkSession, source_dir: str, as_of: dt.date = PERIOD_END, years=None) -> DataFrame:
     """One row per accident key in the period: key, year, date and road as stored."""
-    rows = accident_extract_rows(SourceTables(spark, source_dir), as_of, years)
+    rows = accident_extract_rows(tables_of(spark, source_dir), as_of, years)
     return rows.select(*KEY, "year", "data_ocorrencia", "nome_reduzido_rodovia")
 
 
@@ -40,19 +40,19 @@ def _child_extract(tables: SourceTables, child: DataFrame, value: str, as_of: dt
 
 def vehicle_extract(spark: SparkSession, source_dir: str, as_of: dt.date = PERIOD_END, years=None) -> DataFrame:
     """Closed vehicle rows of occurrences whose current row is dated in the period; repeated rows stay repeated."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     return _child_extract(t, t.vehicle, "desc_grupo_veic_concessionaria", as_of, years)
 
 
 def victim_extract(spark: SparkSession, source_dir: str, as_of: dt.date = PERIOD_END, years=None) -> DataFrame:
     """Closed victim rows of occurrences whose current row is dated in the period; repeated rows stay repeated."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     return _child_extract(t, t.victim, "cod_situacao", as_of, years)
 
 
 def year_slice_counts(spark: SparkSession, source_dir: str, as_of: dt.date = PERIOD_END) -> DataFrame:
     """Per extraction year: accidents in the yearly extract and how many carry an impossible date."""
-    rows = accident_extract_rows(SourceTables(spark, source_dir), as_of)
+    rows = accident_extract_rows(tables_of(spark, source_dir), as_of)
     return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("accidents"),
         F.count_if(~is_real_date("data_ocorrencia")).alias("invalid_dates"),

@@ -14,7 +14,7 @@ from roadlens.operators.linear_ref import marker_lookup, segment_match
 from roadlens.plans.accident_set import accident_rows
 from roadlens.plans.reports import _BASE
 from roadlens.schemas import KEY
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import tables_of
 
 SEGMENT_ATTRIBUTES = {"municipio": "seg_municipio", "jurisdicao": "jurisdicao", "regional_der": "regional_der",
                       "reg_adm_sp": "reg_adm_sp"}
@@ -28,7 +28,7 @@ def backfilled_coordinate(reported: str, marker: str) -> F.Column:
 
 def coordinate_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each occurrence row with its coordinates, missing or unreported ones taken from the km marker."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     occ = t.occurrence.select(*KEY, "nome_reduzido_rodovia", "num_km", "cod_latitude", "cod_longitude")
     joined = marker_lookup(occ, "nome_reduzido_rodovia", "num_km", t.km_marker, {"lat": "__lat", "lon": "__lon"})
     return joined.select(*KEY, "num_km", backfilled_coordinate("cod_latitude", "__lat").alias("latitude"),
@@ -37,7 +37,7 @@ def coordinate_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_match_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each occurrence row on every road segment containing its km; a missing municipality comes from the segment."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     occ = t.occurrence.select(*KEY, "nome_reduzido_rodovia", "nome_municipio",
                               km_decimal("num_km", "qtd_complemento").alias("km"))
     cols = {"km_inicial": "km_inicial", "km_final": "km_final", **SEGMENT_ATTRIBUTES}
@@ -49,7 +49,7 @@ def segment_match_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def derived_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per occurrence row: decimal km, the 'ROAD KM n' label and the source's road length id."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     road = F.col("nome_reduzido_rodovia")
     return t.occurrence.select(
         *KEY, km_decimal("num_km", "qtd_complemento").alias("km"),
@@ -59,7 +59,7 @@ def derived_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def occurrence_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occurrences whose reported coordinates are both numeric, with an EWKT point in SRID 4674."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     occ = t.occurrence.filter(is_number_text("cod_latitude") & is_number_text("cod_longitude"))
     lat, lon = number_from_text("cod_latitude"), number_from_text("cod_longitude")
     return occ.select(*KEY, lat.alias("latitude"), lon.alias("longitude"),
@@ -68,7 +68,7 @@ def occurrence_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def road_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total length per (lot, road) over segments under concession, with the network's road length id."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     seg = t.road_segment.df.filter((F.col("administracao") == F.lit("CONCESSIONADA"))
                                    & F.col("lote").isNotNull() & F.col("rodovia").isNotNull())
     out = seg.groupBy("lote", "rodovia").agg(F.coalesce(F.sum("extensao"), F.lit(0.0)).alias("extensao"))
@@ -77,7 +77,7 @@ def road_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def accident_rate_per_road_km(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents per km of mapped network for each road of the network."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     seg = t.road_segment.df.filter(F.col("km_inicial").isNotNull() & F.col("km_final").isNotNull())
     spans = seg.select(remove_spaces("rodovia").alias("road"), "km_inicial", "km_final").distinct()
     mapped = spans.groupBy("road").agg(F.sum(F.col("km_final") - F.col("km_inicial")).alias("mapped_km"))
@@ -91,7 +91,7 @@ def accident_rate_per_road_km(spark: SparkSession, source_dir: str) -> DataFrame
 
 def region_jurisdiction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents per (administrative region, jurisdiction) of the segments they lie on; unmatched in (null, null)."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     acc = accident_rows(t).select(*KEY, "nome_reduzido_rodovia",
                                   km_decimal("num_km", "qtd_complemento").alias("km"))
     placed = segment_match(acc, "nome_reduzido_rodovia", "km", t.road_segment,
@@ -182,7 +182,7 @@ def accident_rate_by_extension_id(spark: SparkSession, source_dir: str) -> DataF
     """
     from roadlens.operators.recode import operator_label
 
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     per_code_road = accident_rows(t).groupBy("cod_concessionaria", "nome_reduzido_rodovia").agg(
         F.count(F.lit(1)).alias("n"))
     labelled = operator_label(per_code_road, t.recode_entry)
@@ -206,7 +206,7 @@ def accidents_per_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from roadlens.plans.rollups import accidents_with_victims
 
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     acc = accidents_with_victims(t).select("nome_reduzido_rodovia", "injured", "fatalities",
                                            km_decimal("num_km", "qtd_complemento").alias("km"))
     # A segment delivered twice is one stretch of road: match against distinct (road, start, end).

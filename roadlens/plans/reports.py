@@ -20,7 +20,7 @@ from roadlens.plans.accident_set import (
 )
 from roadlens.plans.rollups import VEHICLE_GROUPS_SQL_CTE, accidents_with_victims
 from roadlens.schemas import KEY
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import SourceTables, tables_of
 
 
 def _casualties() -> list:
@@ -33,7 +33,7 @@ def _casualties() -> list:
 
 def accidents_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (year, month): accidents, injured, fatalities and fatal accidents."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     d = F.col("data_ocorrencia")
     rows = accidents_with_victims(t).select(
         (F.floor(d / 10000)).cast("int").alias("year"), (F.floor(d / 100) % 100).cast("int").alias("month"),
@@ -44,7 +44,7 @@ def accidents_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def accidents_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accident counts per ISO weekday (1 = Monday) and hour of day (null when the time is invalid)."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accident_rows(t).select(
         (F.weekday(parse_yyyymmdd("data_ocorrencia")) + 1).alias("weekday"),
         hour_of("hora_ocorrencia").alias("hour"))
@@ -53,7 +53,7 @@ def accidents_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame
 
 def accidents_by_road_km_band(spark: SparkSession, source_dir: str, band_km: int = 10) -> DataFrame:
     """Accidents, injured and fatalities per road (as stored) and km band of ``band_km``."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     band = (F.floor(F.col("num_km") / band_km) * band_km).cast("int")
     rows = accidents_with_victims(t).select(
         F.col("nome_reduzido_rodovia").alias("road"), band.alias("band_start"), "injured", "fatalities")
@@ -65,7 +65,7 @@ def top_hotspot_km(spark: SparkSession, source_dir: str, top: int = 20) -> DataF
 
     Counts combine map-side; ordering plus limit is a per-partition top-k merged once, never a global sort.
     """
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accident_rows(t).filter(F.col("num_km").isNotNull()).select(
         F.col("nome_reduzido_rodovia").alias("road"), F.col("num_km").alias("km"))
     counts = rows.groupBy("road", "km").agg(F.count(F.lit(1)).alias("accidents"))
@@ -77,7 +77,7 @@ def top_hotspot_km(spark: SparkSession, source_dir: str, top: int = 20) -> DataF
 
 def accidents_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents and fatalities per standardised reported municipality."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accidents_with_victims(t).select(standardise_text("nome_municipio").alias("municipality"),
                                             "fatalities")
     return rows.groupBy("municipality").agg(F.count(F.lit(1)).alias("accidents"),
@@ -92,7 +92,7 @@ def _recode_grouped(df: DataFrame, value: str, dictionary, domain: str, out: str
 
 def severity_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents, fatal accidents, injured and fatalities per standardised, recoded accident class."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accidents_with_victims(t).select(standardise_text("desc_class_acid_concessionaria").alias("std"),
                                             "injured", "fatalities")
     grouped = rows.groupBy("std").agg(
@@ -105,7 +105,7 @@ def severity_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_visibility_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accident counts per standardised, recoded (weather, visibility) pair."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accident_rows(t).select(standardise_text("desc_cond_meteorol_concessionaria").alias("w"),
                                    standardise_text("desc_cond_visibil_concessionaria").alias("v"))
     grouped = rows.groupBy("w", "v").agg(F.count(F.lit(1)).alias("accidents"))
@@ -116,7 +116,7 @@ def weather_visibility_matrix(spark: SparkSession, source_dir: str) -> DataFrame
 
 def top_causes_per_operator(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """Per operator, its ``top`` most frequent probable causes, ranked; ties by cause, null last."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accident_rows(t).select("cod_concessionaria", "cod_causa_provavel")
     grouped = rows.groupBy("cod_concessionaria", "cod_causa_provavel").agg(F.count(F.lit(1)).alias("n"))
     labelled = operator_label(grouped, t.recode_entry)
@@ -135,7 +135,7 @@ def day_period(hour) -> F.Column:
 
 def lighting_night_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents, fatal accidents and fatal share per lighting label and day or night."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accidents_with_victims(t).select(lighting_label("ind_iluminacao").alias("lighting"),
                                             day_period(hour_of("hora_ocorrencia")).alias("period"),
                                             "fatalities")
@@ -153,7 +153,7 @@ def _accident_vehicle_groups(t: SourceTables, accidents: DataFrame) -> DataFrame
 
 def vehicle_mix_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per operator and vehicle group: vehicles involved in accidents and accidents with such a vehicle."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     per_key = _accident_vehicle_groups(t, accident_rows(t).select(*KEY))
     per_code = per_key.groupBy("cod_concessionaria", "group").agg(F.sum("n").alias("vehicles"),
                                                                   F.count(F.lit(1)).alias("accidents"))
@@ -164,7 +164,7 @@ def vehicle_mix_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fatality_by_vehicle_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vehicle group: accidents involving it, the fatal ones and the fatal share."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     accidents = accidents_with_victims(t).select(*KEY, "fatalities")
     groups = R.vehicle_groups(t.vehicle, t.recode_entry).select(*KEY, "group").distinct()
     joined = groups.join(accidents, KEY, "inner")
@@ -175,7 +175,7 @@ def fatality_by_vehicle_group(spark: SparkSession, source_dir: str) -> DataFrame
 
 def road_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per road as stored: first and last accident date, accidents and distinct reporting operators."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accident_rows(t).select(F.col("nome_reduzido_rodovia").alias("road"), "cod_concessionaria",
                                    parse_yyyymmdd("data_ocorrencia").alias("d"))
     return rows.groupBy("road").agg(F.min("d").alias("first_date"), F.max("d").alias("last_date"),

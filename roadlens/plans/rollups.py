@@ -11,18 +11,18 @@ from roadlens.plans.accident_set import (
 )
 from roadlens.operators.recode import operator_label
 from roadlens.schemas import KEY
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import SourceTables, tables_of
 
 
 def vehicle_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per key with a kept vehicle row: the packed 'GROUP=n|...' multiset and the vehicle count."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     return R.vehicle_summary(R.vehicle_groups(t.vehicle, t.recode_entry))
 
 
 def victim_severity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per key with a closed victim row: six severity counts, injured total and accident category."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     return R.victim_counts(R.victim_classes(t.victim, t.recode_entry)).select(
         *KEY, *R.SEVERITY_COLUMNS, F.col("injured").cast("long"), "category")
 
@@ -38,7 +38,7 @@ def accidents_with_victims(t: SourceTables, accidents: DataFrame | None = None)
 
 def accident_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each accident with its vehicle summary and victim counts; childless accidents keep zeros and the sentinel."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     accidents = accident_rows(t).select(*KEY)
     vehicles = R.vehicle_summary(R.vehicle_groups(t.vehicle, t.recode_entry))
     victims = R.victim_counts(R.victim_classes(t.victim, t.recode_entry))
@@ -48,7 +48,7 @@ def accident_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def operator_casualty_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-period accidents, injured, fatalities and fatal accidents per operator label."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accidents_with_victims(t).select(*KEY, "injured", "fatalities")
     per_op = rows.groupBy("cod_concessionaria").agg(
         F.count(F.lit(1)).alias("accidents"),

@@ -10,7 +10,7 @@ from roadlens.functions.text import lighting_label, standardise_text
 from roadlens.operators.recode import operator_label, recode
 from roadlens.plans.reports import SQL_HOUR, sql_recode, sql_standardise
 from roadlens.schemas import KEY
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import tables_of
 
 
 def standardise_occurrence(occ: DataFrame, dictionary) -> DataFrame:
@@ -32,7 +32,7 @@ def standardise_occurrence(occ: DataFrame, dictionary) -> DataFrame:
 
 def occurrence_standardisation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per occurrence row: parsed date and time, operator label and standardised, recoded categories."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     out = standardise_occurrence(t.occurrence, t.recode_entry)
     return out.select(*KEY, "operator", "event_date", "event_time", "direction", "place", "profile", "municipality")
 
@@ -56,7 +56,7 @@ def standardise_accident(acc: DataFrame, dictionary) -> DataFrame:
 
 def accident_standardisation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per accident row: standardised, recoded class, type, cause, weather and visibility, and the lighting label."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     out = standardise_accident(t.accident, t.recode_entry)
     return out.select(*KEY, "class", "type", "cause", "weather", "visibility", "lighting")
 

@@ -17,7 +17,7 @@ from roadlens.plans.accident_set import PERIOD_END, accident_rows
 from roadlens.plans.reports import _BASE
 from roadlens.plans.accident_set import SQL_OPERATOR
 from roadlens.plans.rollups import accidents_with_victims
-from roadlens.sources.tables import SourceTables
+from roadlens.sources.tables import SourceTables, tables_of
 
 
 def _daily_counts(t: SourceTables) -> DataFrame:
@@ -30,7 +30,7 @@ def _daily_counts(t: SourceTables) -> DataFrame:
 
 def operator_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly accidents per operator with the previous calendar year's count and the relative change."""
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     rows = accident_rows(t).select("cod_concessionaria", (F.floor(F.col("data_ocorrencia") / 10000)).cast("int")
                                    .alias("year"))
     per_code = rows.groupBy("cod_concessionaria", "year").agg(F.count(F.lit(1)).alias("n"))
@@ -46,7 +46,7 @@ def operator_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rolling_28_day_accidents(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
     """Per operator and accident day: accidents that day and over the trailing ``days`` calendar days."""
-    daily = _daily_counts(SourceTables(spark, source_dir))
+    daily = _daily_counts(tables_of(spark, source_dir))
     day_no = F.unix_date("event_date")
     w = Window.partitionBy("operator").orderBy(day_no).rangeBetween(-(days - 1), 0)
     return daily.select("operator", "event_date", F.col("accidents").alias("day_accidents"),
@@ -60,7 +60,7 @@ def daily_spike_flags(spark: SparkSession, source_dir: str, baseline_days: int =
     Days without accidents count as 0 between an operator's first and last accident day. They add nothing to the
     window sums, so only accident days are materialised; the mean and variance come from exact integer sums.
     """
-    daily = _daily_counts(SourceTables(spark, source_dir))
+    daily = _daily_counts(tables_of(spark, source_dir))
     day_no = F.unix_date("event_date")
     by_op = Window.partitionBy("operator")
     prior = Window.partitionBy("operator").orderBy(day_no).rangeBetween(-baseline_days, -1)
@@ -83,7 +83,7 @@ def daily_operator_summary(spark: SparkSession, source_dir: str, as_of: dt.date
 
     The TOTAL row comes from a global aggregate, which yields one row even for a day without accidents.
     """
-    t = SourceTables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     day = int((as_of - dt.timedelta(days=1)).strftime("%Y%m%d"))
     day_accidents = accident_rows(t).filter(F.col("data_ocorrencia") == F.lit(day))
     rows = accidents_with_victims(t, day_accidents).select("cod_concessionaria", "injured", "fatalities")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens import schemas
 from roadlens.operators.dimensions import Dimension
+from roadlens.operators.versions import current_rows
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -44,6 +47,14 @@ class SourceTables:
     def victim(self) -> DataFrame:
         return self.table("victim")
 
+    def current_occurrence(self, years=None) -> DataFrame:
+        """The current version of every occurrence key (``years`` is a hint for stores that can prune by year)."""
+        return current_rows(self.occurrence)
+
+    def current_accident(self) -> DataFrame:
+        """The current version of every accident key."""
+        return current_rows(self.accident)
+
     @cached_property
     def km_marker(self) -> Dimension:
         return Dimension(self.table("km_marker"))
@@ -55,3 +66,39 @@ class SourceTables:
     @cached_property
     def recode_entry(self) -> Dimension:
         return Dimension(self.table("recode_entry"))
+
+
+class CurrentStateTables(SourceTables):
+    """Source tables whose current versions were materialised by :func:`write_current_tables`.
+
+    Reports then skip the version step (a shuffle of every version of every key) and read one row per key; the
+    occurrence table is partitioned by extraction year, so a ``years`` restriction prunes whole folders.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, current_dir: str):
+        super().__init__(spark, source_dir)
+        self.current_dir = current_dir.rstrip("/")
+
+    def current_occurrence(self, years=None) -> DataFrame:
+        schema = T.StructType(schemas.OCCURRENCE.fields + [T.StructField("year", T.IntegerType())])
+        df = self.spark.read.schema(schema).parquet(f"{self.current_dir}/current_occurrence")
+        if years is not None:
+            df = df.filter(F.col("year").isin(list(years)))
+        return df.drop("year")
+
+    def current_accident(self) -> DataFrame:
+        return self.spark.read.schema(schemas.ACCIDENT).parquet(f"{self.current_dir}/current_accident")
+
+
+def write_current_tables(spark: SparkSession, source_dir: str, current_dir: str) -> None:
+    """Materialise the current occurrence (partitioned by extraction year) and accident rows of a delivery."""
+    t = tables_of(spark, source_dir)
+    out = current_dir.rstrip("/")
+    occ = t.current_occurrence().withColumn("year", F.floor(F.col("data_ocorrencia") / 10000).cast("int"))
+    occ.write.mode("overwrite").partitionBy("year").parquet(f"{out}/current_occurrence")
+    t.current_accident().write.mode("overwrite").parquet(f"{out}/current_accident")
+
+
+def tables_of(spark: SparkSession, source) -> SourceTables:
+    """``source`` as tables: a folder path becomes :class:`SourceTables`; a tables object is used as given."""
+    return source if isinstance(source, SourceTables) else SourceTables(spark, source)

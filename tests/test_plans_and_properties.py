@@ -102,3 +102,18 @@ def test_victim_counts_sum_to_mapped_victims(spark, codes):
 def test_daily_summary_total_row_on_an_empty_day(spark, sf001):
     out = trends.daily_operator_summary(spark, sf001, as_of=dt.date(2019, 1, 2)).collect()
     assert [tuple(r) for r in out] == [("TOTAL", 0, 0, 0)]
+
+
+def test_materialised_current_tables_give_the_same_accidents_and_prune_years(spark, sf001):
+    import tempfile
+
+    from roadlens.sources.tables import CurrentStateTables, write_current_tables
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    write_current_tables(spark, sf001, folder)
+    raw, cur = SourceTables(spark, sf001), CurrentStateTables(spark, sf001, folder)
+    for kwargs in ({}, {"period": "slices", "as_of": dt.date(2026, 6, 30)}, {"period": "slices", "years": [2022]}):
+        a, b = accident_rows(raw, **kwargs), accident_rows(cur, **kwargs)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = _plan(accident_rows(cur, period="slices", years=[2022]))
+    assert "PartitionFilters: [isnotnull(year" in plan and "2022" in plan
