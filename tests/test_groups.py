@@ -92,3 +92,31 @@ def test_density_clusters_match_brute_force(spark):
                 near = [(abs(q - p), q) for q in cores if abs(q - p) <= 500]
                 exp[i] = ("border", starts[min(near)[1]]) if near else ("noise", None)
     assert got == exp
+
+
+def test_connected_components_match_union_find_on_random_graphs(spark):
+    rnd = random.Random(7)
+    for trial in range(3):
+        n = 120
+        edges = [(rnd.randrange(n), rnd.randrange(n)) for _ in range(rnd.randint(40, 140))]
+        edges += [(i, i + 1) for i in range(60, 100)]
+        parent = list(range(n))
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for a, b in edges:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        labels = {i: 1000 - i for i in range(n)}
+        comp_min = {}
+        for i in range(n):
+            comp_min[find(i)] = min(comp_min.get(find(i), 10**9), labels[i])
+        vertices = spark.createDataFrame([(i, labels[i]) for i in range(n)], "v long, label long")
+        e = spark.createDataFrame(edges, "src long, dst long")
+        got = {r["v"]: r["label"] for r in connected_components(vertices, e).collect()}
+        assert got == {i: comp_min[find(i)] for i in range(n)}
