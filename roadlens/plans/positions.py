@@ -47,6 +47,30 @@ def segment_match_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                          "jurisdicao", "regional_der", "reg_adm_sp")
 
 
+def segment_match_single(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each occurrence row on at most one segment: the containing segment with the greatest start.
+
+    A km on a shared boundary lies in two segments; reports that sum per segment must not count it twice. The
+    choice depends only on the position, so it is made once per distinct (road, km), as the greatest struct of
+    the segment's columns (start first, then end and attributes, nulls lowest), a grouped maximum that combines
+    map-side. The occurrence rows then join the chosen segment by (road, km): no window over a busy road, and
+    every occurrence row is kept exactly once.
+    """
+    t = tables_of(spark, source_dir)
+    occ = t.occurrence.select(*KEY, "nome_reduzido_rodovia", "nome_municipio",
+                              km_decimal("num_km", "qtd_complemento").alias("km"))
+    positions = occ.select("nome_reduzido_rodovia", "km").filter(
+        F.col("nome_reduzido_rodovia").isNotNull() & F.col("km").isNotNull()).distinct()
+    cols = {"km_inicial": "km_inicial", "km_final": "km_final", **SEGMENT_ATTRIBUTES}
+    matched = segment_match(positions, "nome_reduzido_rodovia", "km", t.road_segment, cols, how="inner")
+    fields = ["km_inicial", "km_final", "seg_municipio", "jurisdicao", "regional_der", "reg_adm_sp"]
+    best = matched.groupBy("nome_reduzido_rodovia", "km").agg(F.max(F.struct(*fields)).alias("__seg"))
+    joined = occ.join(best, ["nome_reduzido_rodovia", "km"], "left")
+    return joined.select(*KEY, "km", *[F.col(f"__seg.{c}").alias(c) for c in ["km_inicial", "km_final"]],
+                         fallback_if_unreported("nome_municipio", "__seg.seg_municipio").alias("municipality"),
+                         *[F.col(f"__seg.{c}").alias(c) for c in ["jurisdicao", "regional_der", "reg_adm_sp"]])
+
+
 def derived_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per occurrence row: decimal km, the 'ROAD KM n' label and the source's road length id."""
     t = tables_of(spark, source_dir)
@@ -125,6 +149,25 @@ FROM o LEFT JOIN road_segment s ON replace(s.rodovia, ' ', '') = o.nome_reduzido
   AND s.km_inicial <= o.km AND o.km <= s.km_final
 """
 
+SEGMENT_MATCH_SINGLE_SQL = f"""
+WITH o AS (SELECT *, {SQL_KM} AS km FROM occurrence),
+p AS (SELECT DISTINCT nome_reduzido_rodovia, km FROM o),
+ranked AS (SELECT p.nome_reduzido_rodovia, p.km, s.km_inicial, s.km_final, s.municipio, s.jurisdicao,
+                  s.regional_der, s.reg_adm_sp,
+                  row_number() OVER (PARTITION BY p.nome_reduzido_rodovia, p.km
+                                     ORDER BY s.km_inicial DESC NULLS LAST, s.km_final DESC NULLS LAST,
+                                              s.municipio DESC NULLS LAST, s.jurisdicao DESC NULLS LAST,
+                                              s.regional_der DESC NULLS LAST, s.reg_adm_sp DESC NULLS LAST) AS rn
+           FROM p JOIN road_segment s ON replace(s.rodovia, ' ', '') = p.nome_reduzido_rodovia
+             AND s.km_inicial <= p.km AND p.km <= s.km_final),
+best AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT o.cod_concessionaria, o.num_ocorrencia, o.km, b.km_inicial, b.km_final,
+       CASE WHEN o.nome_municipio IS NULL OR o.nome_municipio = 'NÃO INFORMADO' THEN b.municipio
+            ELSE o.nome_municipio END AS municipality,
+       b.jurisdicao, b.regional_der, b.reg_adm_sp
+FROM o LEFT JOIN best b ON b.nome_reduzido_rodovia = o.nome_reduzido_rodovia AND b.km = o.km
+"""
+
 DERIVED_INDICATORS_SQL = f"""
 SELECT cod_concessionaria, num_ocorrencia, {SQL_KM} AS km,
        nome_reduzido_rodovia || ' KM ' || CAST(coalesce(num_km, 0) AS VARCHAR) AS road_km,

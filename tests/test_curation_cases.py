@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.functions.text import SENTINEL
-from roadlens.plans import curation, trends
+from roadlens.plans import curation, positions, trends
 from roadlens.sources.tables import read_table
 
 T0 = dt.datetime(2024, 6, 1)
@@ -137,6 +137,22 @@ def test_daily_summary_for_a_day(spark, source):
     assert got == {"L11-RENOVIAS": (1, 1, 0), "TOTAL": (1, 1, 0)}
 
 
+def test_single_segment_match_keeps_every_occurrence_row_once(spark, source):
+    got = positions.segment_match_single(spark, source).collect()
+    assert len(got) == 13
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r["num_ocorrencia"], []).append(r)
+    assert len(by_key[10]) == 2
+    (boundary,) = by_key[5]
+    assert (boundary["km"], boundary["km_inicial"], boundary["reg_adm_sp"]) == (20.0, 20.0, "RA SUMARÉ")
+    (null_km,) = by_key[2]
+    assert (null_km["km"], null_km["km_inicial"], null_km["municipality"]) == (0.0, 0.0, " campinas ")
+    (off_network,) = by_key[11]
+    assert (off_network["km_inicial"], off_network["reg_adm_sp"]) == (None, None)
+    assert by_key[6][0]["municipality"] == "SUMARÉ"
+
+
 def test_failures_raise(spark):
     with pytest.raises(Exception):
         curation.curated_accidents(spark, tempfile.mkdtemp(prefix="run-") + "/missing").count()
