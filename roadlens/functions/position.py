@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import col_of
+from roadlens.functions.text import col_of, remove_spaces
 
 # Spatial reference of published points: SIRGAS 2000.
 SRID = 4674
@@ -53,6 +53,13 @@ def lot_extension_id(lot: Column | str, road: Column | str) -> Column:
     return F.concat(padded, F.lit("_"), col_of(road))
 
 
+def lot_road_id(lot_label: Column | str, road: Column | str) -> Column:
+    """Road length id from an operator label 'Lnn-NAME' and a road: the lot as in ``lot_extension_id``, '_', the road
+    without spaces; null when the label carries no lot."""
+    lot = F.regexp_extract(col_of(lot_label), "^L([0-9]+)-", 1)
+    return F.when(lot != F.lit(""), lot_extension_id(lot, remove_spaces(road)))
+
+
 def is_number_text(c: Column | str) -> Column:
     return col_of(c).rlike(NUMBER_PATTERN)
 

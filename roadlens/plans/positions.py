@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.position import (
-    is_number_text, km_decimal, lot_extension_id, number_from_text, point_ewkt, road_km_label,
+    is_number_text, km_decimal, lot_extension_id, lot_road_id, number_from_text, point_ewkt, road_km_label,
     source_extension_id,
 )
 from roadlens.functions.text import SENTINEL, fallback_if_unreported, remove_spaces
@@ -210,13 +210,6 @@ SELECT reg_adm_sp, jurisdicao, count(*) AS accidents FROM p GROUP BY 1, 2
 """
 
 
-def lot_road_id(lot_label: F.Column, road: F.Column) -> F.Column:
-    """Road length id from an operator label 'Lnn-NAME' and a road: 'nn_ROAD', spaces removed from the road."""
-    lot = F.regexp_extract(lot_label, "^L([0-9]+)-", 1)
-    return F.when(lot != F.lit(""), F.concat(F.lpad(lot, F.greatest(F.length(lot), F.lit(2)), "0"), F.lit("_"),
-                                             remove_spaces(road)))
-
-
 def accident_rate_by_extension_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents per km of each concession stretch (lot and road), the exposure the road length table measures.
 

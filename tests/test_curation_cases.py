@@ -137,6 +137,12 @@ def test_daily_summary_for_a_day(spark, source):
     assert got == {"L11-RENOVIAS": (1, 1, 0), "TOTAL": (1, 1, 0)}
 
 
+def test_lot_keys_come_from_the_operator_label(spark, source):
+    got = {r["ID_MITS"]: r["ID_EXTENSAO"] for r in
+           curation.curated_accidents_lot_keys(spark, source).select("ID_MITS", "ID_EXTENSAO").collect()}
+    assert got[1] == "11_SP330" and got[8] == SENTINEL
+
+
 def test_single_segment_match_keeps_every_occurrence_row_once(spark, source):
     got = positions.segment_match_single(spark, source).collect()
     assert len(got) == 13

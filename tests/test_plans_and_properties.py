@@ -63,6 +63,26 @@ def test_curated_options(spark, sf001):
     assert metres is not None
 
 
+def test_lot_keyed_curated_table_differs_only_in_its_id_and_joins_road_lengths(spark, sf001):
+    import re
+
+    from roadlens.functions.text import SENTINEL
+    from roadlens.plans import positions
+
+    base = curation.curated_accidents(spark, sf001)
+    lot = curation.curated_accidents_lot_keys(spark, sf001)
+    rest = [c for c in base.columns if c != "ID_EXTENSAO"]
+    assert base.select(*rest).exceptAll(lot.select(*rest)).count() == 0
+    assert lot.select(*rest).exceptAll(base.select(*rest)).count() == 0
+    for r in lot.select("CONCESSIONARIA", "RODOVIA", "ID_EXTENSAO").distinct().collect():
+        m = re.match(r"^L([0-9]+)-", r["CONCESSIONARIA"] or "")
+        lot_id = None if m is None or r["RODOVIA"] is None else m.group(1).rjust(2, "0") + "_" + r["RODOVIA"].replace(" ", "")
+        want = SENTINEL if lot_id is None else lot_id
+        assert r["ID_EXTENSAO"] == want, r
+    ids = positions.road_lengths(spark, sf001).select(F.replace("id_extensao", F.lit(" "), F.lit("")).alias("ID_EXTENSAO"))
+    assert lot.join(ids, "ID_EXTENSAO", "left_semi").limit(1).count() == 1
+
+
 GROUPS = st.sampled_from(["VAN", "ONIBUS", " van ", "CARRETINHA", "REBOQUE", "", "  ", None, "MOTO"])
 
 
