@@ -159,6 +159,35 @@ def test_single_segment_match_keeps_every_occurrence_row_once(spark, source):
     assert by_key[6][0]["municipality"] == "SUMARÉ"
 
 
+def test_incremental_merge_touches_only_changed_keys(spark, source):
+    from roadlens.plans.incremental import merge_curated, read_curated
+
+    state = tempfile.mkdtemp(prefix="run-")
+    assert merge_curated(spark, source, state)["mode"] == "full"
+
+    # A later delivery: a newer version of accident 1 with another cause, and one more victim for key 12.
+    later = tempfile.mkdtemp(prefix="run-")
+    for name in schemas.SOURCE_SCHEMAS:
+        df = read_table(spark, source, name)
+        if name == "accident":
+            df = df.unionByName(spark.createDataFrame([_acc(1, cause=108, upd=T0 + dt.timedelta(days=3))],
+                                                      schemas.ACCIDENT))
+        if name == "victim":
+            df = df.unionByName(spark.createDataFrame([(12, 7, "F", 10)], schemas.VICTIM))
+        df.write.parquet(f"{later}/{name}.parquet")
+
+    report = merge_curated(spark, later, state)
+    assert (report["mode"], report["changed_keys"], report["years"]) == ("incremental", 2, [2024, 2026])
+    merged = read_curated(spark, state)
+    full = curation.curated_accidents(spark, later)
+    assert merged.select(*full.columns).exceptAll(full).count() == 0
+    assert full.exceptAll(merged.select(*full.columns)).count() == 0
+    got = {r["ID_MITS"]: r for r in merged.filter(F.col("ID_MITS").isin(1, 12)).collect()}
+    assert got[1]["CAUSA_PROVAVEL"] == "108" and got[12]["VITIMA_FATAL"] == 1
+
+    assert merge_curated(spark, later, state) == {"mode": "incremental", "changed_keys": 0}
+
+
 def test_failures_raise(spark):
     with pytest.raises(Exception):
         curation.curated_accidents(spark, tempfile.mkdtemp(prefix="run-") + "/missing").count()
