@@ -16,9 +16,10 @@ def current_rows(df: DataFrame, key: list[str] | None = None, version_col: str =
     """One row per key: the current version.
 
     A ``row_number`` over the key ordered by the version and then every other column, descending with nulls last
-    (nulls lowest). It is one shuffle on the key and a sort; re-deliveries are a small share of rows, so a map-side
-    pre-aggregation would cost a sort and save little. The result stays hash-partitioned by key, which later key
-    joins reuse without another exchange. Identical re-deliveries tie completely, and either copy is the same row.
+    (nulls lowest), kept where it is 1. Spark plans this as a per-key group limit on both sides of the one shuffle on
+    the key: each map task keeps only its best row per key before shuffling, so a key delivered many times reaches
+    its reducer as at most one row per map task. The result stays hash-partitioned by key, which later key joins
+    reuse without another exchange. Identical re-deliveries tie completely, and either copy is the same row.
     """
     key = key or KEY
     order = [F.col(version_col).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in df.columns
