@@ -17,7 +17,7 @@ PLAN_CASES = [
     curation.curated_accidents, positions.segment_match_rows, positions.coordinate_backfill,
     positions.region_jurisdiction_summary, quality.coordinate_outliers, reports.accidents_by_month,
     reports.top_causes_per_operator, rollups.accident_rollups, trends.daily_spike_flags,
-    quality.unmapped_value_suggestions,
+    quality.unmapped_value_suggestions, positions.segment_match_single, curation.curated_accidents_lot_keys,
 ]
 
 
@@ -39,6 +39,26 @@ def test_parquet_scan_prunes_columns(spark, sf001):
     assert "desc_local_nivel2" not in scan and "cod_latitude" not in scan
 
 
+def test_version_step_limits_each_key_before_the_shuffle(spark, sf001):
+    from roadlens.operators.versions import current_rows
+
+    lines = _plan(current_rows(spark.read.parquet(f"{sf001}/occurrence.parquet"))).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
+
+
+def test_key_fingerprints_shuffle_once(spark, sf001):
+    from roadlens.plans.incremental import key_fingerprints
+
+    plan = _plan(key_fingerprints(SourceTables(spark, sf001)))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_single_segment_choice_runs_without_a_window(spark, sf001):
+    plan = _plan(positions.segment_match_single(spark, sf001))
+    assert "Window" not in plan
+
+
 def test_curated_years_run_separately_equal_one_run(spark, sf001):
     t = SourceTables(spark, sf001)
     whole = curation.curate(t, accident_rows(t, period="slices"))
