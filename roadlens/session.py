@@ -7,10 +7,10 @@ checkpoint directory only when the cluster has not named one.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,14 +40,17 @@ def build_session(master: str = "local[*]", app_name: str = "roadlens", shuffle_
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint directory the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster the setting must point at shared storage, so it is read from the session. Only when it is unset
-    (a local run or a test) is a private folder created and registered.
+    On a cluster the setting must point at shared storage, so it is read from the session. Only a local session may
+    leave it unset; it then gets a private folder. Elsewhere a machine's own folder would be invisible to the others,
+    so a missing setting is an error.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"{CHECKPOINT_CONF} must name a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="roadlens-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
@@ -55,16 +58,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path under the checkpoint directory for intermediate tables a job writes to cut lineage."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{next(_COUNTER)}"
+    """A new path under the checkpoint directory for an intermediate table that a job writes to cut lineage."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_COUNTER = _counter()
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint directory and read back, with its lineage cut."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
