@@ -29,7 +29,7 @@ OTHER_SPACE = re.compile("[" + "".join(map(chr, (
 class ChunkTokens:
     """What ``value`` makes of the token ids of each chunk of a text.
 
-    ``keeps_space`` says whether the tokenizer encodes white space; if not, it must drop all of it. Special tokens
+    ``keeps_space`` says whether the tokenizer encodes white space and case; if not, it must ignore both. Special tokens
     within texts are treated as the tokenizer does by default, and none is added.
     """
 
@@ -38,23 +38,24 @@ class ChunkTokens:
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space, self.value = keeps_space, value
         self.known: dict[bytes, Any] = {}
 
     def __call__(self, text: str) -> Iterable[Any]:
         """Values of the chunks of ``text`` in order."""
-        if any(token in text for token in self.special) or (
+        raw = text.encode() if self.keeps_space else text.encode().lower()
+        if any(token in raw for token in self.special) or (
                 self.keeps_space and not text.isascii() and OTHER_SPACE.search(text)):
             return [self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)]
-        chunks = SPACED_CHUNKS.findall(text.encode()) if self.keeps_space else text.encode().split()
+        chunks = SPACED_CHUNKS.findall(raw) if self.keeps_space else raw.split()
         known = self.known
         missing = list(set(chunks).difference(known))
         if missing:
             if len(known) > MOST_CHUNKS:
                 known.clear()
                 missing = list(set(chunks))
-            encoded = self.tokenizer.encode_batch([x.decode() for x in missing], add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast([x.decode() for x in missing], add_special_tokens=False)
             known.update(zip(missing, [self.value(x.ids) for x in encoded]))
         values = [known[x] for x in chunks]
         for chunk in missing:

@@ -8,6 +8,7 @@ number among the pieces of the same length.
 from __future__ import annotations
 
 import os
+import struct
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ LENGTH_STEP = 1 << 44
 
 
 def _id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0,
