@@ -24,6 +24,9 @@ SPACE = chr(0x2581)
 # Chunks kept by a worker over all variants; a variant's share starts anew when it is full.
 MOST_CHUNKS = 600_000
 LONGEST_CHUNK = 100
+# Characters up to which looking through the whole agenda is faster than a heap.
+LONGEST_SCANNED = 40
+NO_MERGE = float("inf")
 # Multiplicative hash of a merge: the text's key, the place and the length decide alone.
 MIXER, LOW_BITS = 0x9E3779B97F4A7C15, 2 ** 64 - 1
 
@@ -89,6 +92,26 @@ class PieceSampler:
 
     def _merged(self, chunk: str, key: int) -> list[str]:
         """Pieces of ``chunk``: the best merge first, the left one of equals, without those that the hash skips."""
+        if len(chunk) > LONGEST_SCANNED:
+            return self._merged_long(chunk, key)
+        symbols, cost, limit = list(chunk), self.costs.get, self.limit
+        agenda = [cost(a + b, NO_MERGE) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < NO_MERGE:
+            at = agenda.index(best)
+            pair = symbols[at] + symbols[at + 1]
+            if limit and ((key ^ (at << 20) ^ len(pair)) * MIXER & LOW_BITS) < limit:
+                agenda[at] = NO_MERGE
+                continue
+            symbols[at:at + 2] = [pair]
+            del agenda[at]
+            if at:
+                agenda[at - 1] = cost(symbols[at - 1] + pair, NO_MERGE)
+            if at < len(agenda):
+                agenda[at] = cost(pair + symbols[at + 1], NO_MERGE)
+        return symbols
+
+    def _merged_long(self, chunk: str, key: int) -> list[str]:
+        """As ``_merged``, with a heap for the agenda, whose time does not grow with the square of the length."""
         symbols, costs, limit = list(chunk), self.costs, self.limit
         count = len(symbols)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
