@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.language_network import ByteNetwork
@@ -57,22 +57,23 @@ class LanguageModel:
         return F.when(has_letter, language(F.coalesce(text, F.lit("")))).otherwise(none)
 
 
-def train(documents: DataFrame, most_each: int = 1500, windows_each: int = 2) -> LanguageModel | None:
+def train(documents: DataFrame, most_each: int = 1500, windows_each: int = 2, most_languages: int = 500
+          ) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of documents that are not held out.
 
-    At most ``most_each`` documents of a language are used, chosen by a hash, with ``windows_each`` windows from random
-    places of each text. None if no document has a label and a letter.
+    About ``most_each`` documents of a language are used at most, chosen by a hash, with ``windows_each`` windows from
+    random places of each text. Of more than ``most_languages`` labels the most frequent ones are learnt. None if no
+    document has a label and a letter.
     """
-    labelled = documents.filter(
-        ~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
-    # Choose by narrow columns first; the texts of the chosen documents follow.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("language")), "doc_id")
+    labelled = documents.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
+    shares = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).select(
+        "lang", (F.lit(float(most_each)) / F.col("count")).alias("share"))
+    draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 32)) / F.lit(float(1 << 32))
     place = F.pmod(F.xxhash64("doc_id", "nth"), F.greatest(F.lit(1), F.length("text") - WINDOW_BYTES // 2)) + 1
-    samples = labelled.select("doc_id", "lang", F.explode(F.sequence(F.lit(1), F.lit(windows_each))).alias("nth"),
-                              "text").select("doc_id", "lang", "nth", F.substring(
-                                  "text", place.cast("int"), F.lit(WINDOW_BYTES)).alias("part"))
-    rows = samples.withColumn("number", F.row_number().over(order)).filter(
-        F.col("number") <= most_each * windows_each).orderBy("doc_id", "nth", "part").toPandas()
+    rows = labelled.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select(
+        "doc_id", "lang", "text", F.explode(F.sequence(F.lit(1), F.lit(windows_each))).alias("nth")).select(
+        "doc_id", "nth", "lang", F.substring("text", place.cast("int"), F.lit(WINDOW_BYTES)).alias("part")).filter(
+        F.col("part").rlike("\\p{L}")).toPandas().sort_values(["doc_id", "nth", "part"])
     if rows.empty:
         return None
     languages, labels = np.unique(rows["lang"].to_numpy(dtype=str), return_inverse=True)
