@@ -11,6 +11,11 @@ from roadlens.session import scratch_path
 from roadlens.streaming import feeds
 
 
+def _feed_path(source_dir: str, name: str) -> str:
+    """Pattern for the table's path. A streaming source takes a folder; the pattern serves a single file as well."""
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
     base = (work_dir or scratch_path(spark, name)).rstrip("/")
     return f"{base}/table", f"{base}/checkpoint"
@@ -20,7 +25,7 @@ def occurrence_current_state_stream(spark: SparkSession, source_dir: str, work_d
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Current-state table of occurrences kept from the occurrence feed (one row per key)."""
     table, ckpt = _dirs(spark, "occurrence-state", work_dir)
-    q = feeds.run_occurrence_current_state(spark, source_dir, table, ckpt, file_glob="occurrence.parquet",
+    q = feeds.run_occurrence_current_state(spark, _feed_path(source_dir, "occurrence"), table, ckpt,
                                            max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return feeds.read_occurrence_current_state(spark, table)
@@ -30,8 +35,8 @@ def stream_daily_occurrence_counts(spark: SparkSession, source_dir: str, work_di
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct occurrences and rows per operator and real event day, kept from the occurrence feed."""
     table, ckpt = _dirs(spark, "daily-counts", work_dir)
-    q = feeds.run_daily_occurrence_counts(spark, source_dir, table, ckpt, file_glob="occurrence.parquet",
-                                          max_files_per_trigger=max_files_per_trigger)
+    q = feeds.run_daily_occurrence_counts(spark, _feed_path(source_dir, "occurrence"), table, ckpt,
+                                           max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return feeds.read_daily_occurrence_counts(spark, table)
 
@@ -40,8 +45,9 @@ def stream_victim_severity_totals(spark: SparkSession, source_dir: str, work_dir
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Running closed victims per operator and severity class, kept from the victim feed."""
     table, ckpt = _dirs(spark, "victim-totals", work_dir)
-    q = feeds.run_victim_severity_totals(spark, source_dir, f"{source_dir.rstrip('/')}/recode_entry.parquet", table,
-                                         ckpt, file_glob="victim.parquet", max_files_per_trigger=max_files_per_trigger)
+    q = feeds.run_victim_severity_totals(spark, _feed_path(source_dir, "victim"),
+                                         f"{source_dir.rstrip('/')}/recode_entry.parquet", table, ckpt,
+                                         max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return feeds.read_victim_severity_totals(spark, table)
 
@@ -51,7 +57,7 @@ def stream_watermarked_hourly_counts(spark: SparkSession, source_dir: str, work_
                                      ) -> DataFrame:
     """Hourly occurrences per road from the feed, each hour appended once closed by the watermark."""
     table, ckpt = _dirs(spark, "hourly-counts", work_dir)
-    q = feeds.run_hourly_road_counts(spark, source_dir, table, ckpt, lateness, file_glob="occurrence.parquet",
+    q = feeds.run_hourly_road_counts(spark, _feed_path(source_dir, "occurrence"), table, ckpt, lateness,
                                      max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return spark.read.parquet(table)
