@@ -60,7 +60,7 @@ def in_valid_period(c: Column | str) -> Column:
 
 def _clock_parts(c: Column | str):
     c = col_of(c)
-    ok = c.rlike("^[0-9]{1,6}$")
+    ok = c.rlike("^[0-9]{1,6}\\z")
     padded = F.lpad(c, 6, "0")
     hh = F.substring(padded, 1, 2).cast("int")
     mm = F.substring(padded, 3, 2).cast("int")

@@ -11,7 +11,7 @@ from roadlens.functions.text import col_of, remove_spaces
 SRID = 4674
 
 # A coordinate written as a plain decimal number: optional sign, digits, optional '.' and digits.
-NUMBER_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+NUMBER_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def km_decimal(km: Column | str, complement: Column | str) -> Column:
@@ -73,9 +73,11 @@ def number_from_text(c: Column | str) -> Column:
 def _fixed6(text: Column, value: Column) -> Column:
     """A number with exactly six decimals, rounded half away from zero, never in exponent form.
 
-    The decimal text is rounded exactly; only text too long for a decimal falls back to the double's value.
+    The seventh decimal alone decides, so the text is cut behind it and rounded once. Text in exponent form or too long
+    for a decimal falls back to the double's value.
     """
-    exact = F.round(text.try_cast("decimal(38,12)"), 6).cast("decimal(38,6)").cast("string")
+    cut = F.when(text.rlike(NUMBER_PATTERN), F.regexp_extract(text, "^[+-]?[0-9]+(\\.[0-9]{1,7})?", 0))
+    exact = F.round(cut.try_cast("decimal(38,7)"), 6).cast("decimal(38,6)").cast("string")
     return F.coalesce(exact, F.format_string("%.6f", value))
 
 
