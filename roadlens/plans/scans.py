@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.sources.marker_file import classify_markers, read_marker_file
+from roadlens.session import scratch_path
+from roadlens.sources.marker_file import read_marker_file, write_marker_quarantine
 
 
-def marker_file_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every km marker row with ``valid`` and the first ``reason`` that makes it unusable for backfill."""
+def marker_file_scan(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every km marker row with ``valid`` and the first ``reason`` that makes it unusable for backfill.
+
+    Usable rows are written to ``valid`` and the others to ``quarantine`` under ``out_dir``, by default a new folder
+    under the session's checkpoint directory; the result is read from both.
+    """
     markers = read_marker_file(spark, f"{source_dir.rstrip('/')}/km_marker.parquet", fmt="parquet")
-    return classify_markers(markers)
+    out = (out_dir or scratch_path(spark, "markers")).rstrip("/")
+    write_marker_quarantine(markers, f"{out}/valid", f"{out}/quarantine")
+    valid = spark.read.parquet(f"{out}/valid").withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+    return valid.unionByName(spark.read.parquet(f"{out}/quarantine"))
 
 
 MARKER_FILE_SCAN_SQL = """

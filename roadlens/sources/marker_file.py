@@ -6,6 +6,8 @@ with a declared schema means a reordered or extra column never shifts values, an
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,20 @@ def read_marker_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
     """Read markers by column name (case-insensitive) and cast each column to its declared type.
 
     CSV values are read as text first and cast with ``try_cast``, so a malformed number becomes null (and the row
-    is quarantined) instead of failing the job.
+    is quarantined) instead of failing the job. Each CSV file is read by its own header, since the order of the columns
+    may differ between files.
     """
-    if fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    elif fmt == "parquet":
-        raw = spark.read.parquet(path)
-    else:
+    if fmt == "parquet":
+        return spark.read.schema(KM_MARKER).parquet(path)
+    if fmt != "csv":
         raise ValueError(f"unsupported marker file format {fmt!r}")
+    files = sorted(spark.read.text(path).inputFiles())
+    return reduce(DataFrame.unionByName, [_read_csv(spark, file) for file in files])
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     by_lower = {c.lower(): c for c in raw.columns}
     cols = []
     for field in KM_MARKER.fields:
