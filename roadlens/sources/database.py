@@ -13,15 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.schemas import KEY
 
-# Source tables of the operational database and the columns each extract needs.
-SOURCE_TABLES = {
-    "occurrence": "dbo.MapaCCO_Ocorrencia",
-    "accident": "dbo.MapaCCO_Acidente",
-    "vehicle": "dbo.MapaCCO_Veiculo_Envolvido",
-    "victim": "dbo.MapaCCO_Vitima",
-}
-
-
 def date_ranges(first: dt.date, last: dt.date, partitions: int) -> list[tuple[int, int]]:
     """Split [first, last] into at most ``partitions`` ranges of yyyymmdd integers.
 
@@ -43,33 +34,41 @@ def period_predicates(column: str, first: dt.date, last: dt.date, partitions: in
     return [f"{column} BETWEEN {lo} AND {hi}" for lo, hi in date_ranges(first, last, partitions)]
 
 
-def read_occurrence_period(spark: SparkSession, url: str, first: dt.date, last: dt.date, partitions: int = 16,
-                           properties: dict | None = None, table: str | None = None) -> DataFrame:
-    """Occurrence rows dated in [first, last], read by ``partitions`` parallel range queries."""
-    preds = period_predicates("Data_Ocorrencia", first, last, partitions)
-    return spark.read.jdbc(url, table or SOURCE_TABLES["occurrence"], predicates=preds,
-                           properties=properties or {})
+def read_occurrence_period(spark: SparkSession, url: str, table: str, first: dt.date, last: dt.date,
+                           partitions: int = 16, properties: dict | None = None) -> DataFrame:
+    """Rows of the occurrence ``table`` dated in [first, last], read by ``partitions`` parallel range queries."""
+    preds = period_predicates("data_ocorrencia", first, last, partitions)
+    return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
 
 
-def read_child_period(spark: SparkSession, url: str, name: str, first: dt.date, last: dt.date,
-                      partitions: int = 16, properties: dict | None = None) -> DataFrame:
-    """Accident, vehicle or victim rows of occurrences dated in [first, last].
+def child_period_query(child: str, occurrence: str) -> str:
+    """Subquery for the rows of ``child`` with the date of their occurrence.
 
-    The date lives on the occurrence, so each range query joins the child to its occurrence in the database and
-    returns only child columns; the slices stay disjoint because each occurrence has one date per version.
+    An occurrence may have several versions with several dates. The latest date stands for all of them, so a child row
+    comes once and falls into one range.
     """
-    child = SOURCE_TABLES[name]
-    occ = SOURCE_TABLES["occurrence"]
-    keys = " AND ".join(f"c.{k} = o.{k}" for k in KEY)
-    subquery = (f"(SELECT c.*, o.Data_Ocorrencia AS period_date FROM {child} c JOIN {occ} o ON {keys}) period_rows")
+    keys = ", ".join(KEY)
+    match = " AND ".join(f"c.{k} = o.{k}" for k in KEY)
+    return (f"(SELECT c.*, o.period_date FROM {child} c JOIN (SELECT {keys}, MAX(data_ocorrencia) AS period_date "
+            f"FROM {occurrence} GROUP BY {keys}) o ON {match}) period_rows")
+
+
+def read_child_period(spark: SparkSession, url: str, child: str, occurrence: str, first: dt.date, last: dt.date,
+                      partitions: int = 16, properties: dict | None = None) -> DataFrame:
+    """Rows of the table ``child`` whose occurrence is dated in [first, last], each once."""
     preds = period_predicates("period_date", first, last, partitions)
-    return spark.read.jdbc(url, subquery, predicates=preds, properties=properties or {}).drop("period_date")
+    return spark.read.jdbc(url, child_period_query(child, occurrence), predicates=preds,
+                           properties=properties or {}).drop("period_date")
 
 
-def read_sources(spark: SparkSession, url: str, first: dt.date, last: dt.date, partitions: int = 16,
-                 properties: dict | None = None) -> dict[str, DataFrame]:
-    """The four fact tables of one period, each over at most ``partitions`` range queries."""
-    out = {"occurrence": read_occurrence_period(spark, url, first, last, partitions, properties)}
+def read_sources(spark: SparkSession, url: str, tables: dict[str, str], first: dt.date, last: dt.date,
+                 partitions: int = 16, properties: dict | None = None) -> dict[str, DataFrame]:
+    """The four fact tables of one period, ready for ``SourceTables(..., given=...)``.
+
+    ``tables`` maps ``occurrence``, ``accident``, ``vehicle`` and ``victim`` to their names in the database.
+    """
+    out = {"occurrence": read_occurrence_period(spark, url, tables["occurrence"], first, last, partitions, properties)}
     for name in ("accident", "vehicle", "victim"):
-        out[name] = read_child_period(spark, url, name, first, last, partitions, properties)
+        out[name] = read_child_period(spark, url, tables[name], tables["occurrence"], first, last, partitions,
+                                      properties)
     return out

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens import schemas
+from roadlens.functions.dates import in_period
 from roadlens.operators.dimensions import Dimension
 from roadlens.operators.versions import current_rows
+from roadlens.schemas import KEY
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,14 +24,17 @@ class SourceTables:
     """The four fact tables and three dimensions of one source folder, read lazily.
 
     Dimensions are wrapped in :class:`Dimension`, so joins broadcast them only after their size has been measured.
+    ``given`` holds tables that come from elsewhere, by name: markers from CSV files, the network from workbooks, or
+    fact tables from the operational database. Every job takes this object in place of a folder.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.given = given or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        return self.given[name] if name in self.given else read_table(self.spark, self.source_dir, name)
 
     @property
     def occurrence(self) -> DataFrame:
@@ -48,8 +53,16 @@ class SourceTables:
         return self.table("victim")
 
     def current_occurrence(self, years=None) -> DataFrame:
-        """The current version of every occurrence key (``years`` is a hint for stores that can prune by year)."""
-        return current_rows(self.occurrence)
+        """The current version of every occurrence key.
+
+        With ``years``, only keys with some version dated in those years. A key's current date may still lie in another
+        year, so callers filter the result. The date filter reaches the scan that finds the keys.
+        """
+        rows = self.occurrence
+        if years is not None:
+            rows = rows.join(rows.filter(in_period("data_ocorrencia", years=years)).select(*KEY).distinct(), KEY,
+                             "left_semi")
+        return current_rows(rows)
 
     def current_accident(self) -> DataFrame:
         """The current version of every accident key."""
