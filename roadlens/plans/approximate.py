@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import parse_yyyymmdd
 from roadlens.functions.text import SENTINEL, clean_text
 from roadlens.operators.recode import operator_label
+from roadlens.schemas import KEY
 from roadlens.sources.tables import tables_of
 
 # HyperLogLog sketch size (log2 of buckets): relative standard error about 1.04 / sqrt(2^14), under 1%.
@@ -62,8 +63,10 @@ def stratified_accident_sample(spark: SparkSession, source_dir: str, fraction: f
                                ) -> DataFrame:
     """About ``fraction`` of accident rows, each drawn independently, so every operator is sampled at that rate.
 
-    A Bernoulli draw per row needs no per-operator state and no shuffle; the same seed and input layout give the
-    same sample.
+    The draw is a hash of the seed, the key and the row's number within its key, in order of all columns. The same seed
+    and rows give the same sample however the files are split, and of repeated rows each is drawn for itself.
     """
     acc = tables_of(spark, source_dir).accident
-    return acc.sample(withReplacement=False, fraction=fraction, seed=seed)
+    number = F.row_number().over(Window.partitionBy(*KEY).orderBy(*[c for c in acc.columns if c not in KEY]))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *KEY, "__number"), F.lit(1 << 32))
+    return acc.withColumn("__number", number).filter(draw < int(fraction * (1 << 32))).drop("__number")

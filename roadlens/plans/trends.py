@@ -17,6 +17,7 @@ from roadlens.plans.accident_set import PERIOD_END, accident_rows
 from roadlens.plans.reports import _BASE
 from roadlens.plans.accident_set import SQL_OPERATOR
 from roadlens.plans.rollups import accidents_with_victims
+from roadlens.schemas import KEY
 from roadlens.sources.tables import SourceTables, tables_of
 
 
@@ -86,7 +87,10 @@ def daily_operator_summary(spark: SparkSession, source_dir: str, as_of: dt.date
     t = tables_of(spark, source_dir)
     day = int((as_of - dt.timedelta(days=1)).strftime("%Y%m%d"))
     day_accidents = accident_rows(t).filter(F.col("data_ocorrencia") == F.lit(day))
-    rows = accidents_with_victims(t, day_accidents).select("cod_concessionaria", "injured", "fatalities")
+    # Only the victims of that day need a class and a roll-up.
+    victims = t.victim.join(day_accidents.select(*KEY), KEY, "left_semi")
+    day_tables = SourceTables(t.spark, t.source_dir, {**t.given, "victim": victims})
+    rows = accidents_with_victims(day_tables, day_accidents).select("cod_concessionaria", "injured", "fatalities")
     measures = [F.count(F.lit(1)).alias("accidents"), F.sum("injured").alias("injured"),
                 F.sum("fatalities").alias("fatalities")]
     per_code = rows.groupBy("cod_concessionaria").agg(*measures)

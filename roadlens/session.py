@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "roadlens", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "roadlens", shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the options the jobs are tuned for."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +29,8 @@ def build_session(master: str = "local[*]", app_name: str = "roadlens", shuffle_
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    # Read values with line breaks as one row.
+    "multiLine": "true",
 }
 
 
@@ -36,12 +38,15 @@ def open_data_frame(curated: DataFrame, year_col: str = "ANO") -> DataFrame:
 
 
 def write_open_data_csv(curated: DataFrame, path: str, year_col: str = "ANO") -> None:
-    """Write one CSV folder per year under ``path``, replacing only the years present in ``curated``."""
+    """Write one CSV folder per year under ``path``, replacing only the years present in ``curated``.
+
+    Rows are dealt by year, and a large year is split over several tasks and files.
+    """
     spark = curated.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (open_data_frame(curated, year_col).repartition("year").write.mode("overwrite")
+        (open_data_frame(curated, year_col).hint("rebalance", "year").write.mode("overwrite")
          .partitionBy("year").options(**CSV_OPTIONS).csv(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
