@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 # Stands for a space within pieces.
 SPACE = chr(0x2581)
 # Chunks kept by a worker over all variants; a variant's share starts anew when it is full.
-MOST_CHUNKS = 600_000
+MOST_CHUNKS = 400_000
 LONGEST_CHUNK = 100
 # Characters up to which looking through the whole agenda is faster than a heap.
 LONGEST_SCANNED = 40
@@ -88,7 +89,7 @@ class PieceSampler:
                 ids.append(self.ids[piece])
             else:
                 ids += [self.byte_ids[byte] for byte in (piece or SPACE).encode()]
-        return np.array(ids, np.int32).tobytes()
+        return struct.pack(f"={len(ids)}i", *ids)
 
     def _merged(self, chunk: str, key: int) -> list[str]:
         """Pieces of ``chunk``: the best merge first, the left one of equals, without those that the hash skips."""
@@ -164,11 +165,22 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     return decoded(ids)
 
 
+def checked_pieces(text: Column, model_path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2) -> Column:
+    """``struct<ids, lossless>``: the ids of ``encode_pieces``, each text decoded again at once and compared."""
+
+    @F.pandas_udf("ids array<int>, lossless boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        sampler = piece_sampler(model_path, dropout, seed, variants)
+        ids = [sampler.encode(x or "") for x in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "lossless": [sampler.decode(x) == (y or "") for x, y in zip(ids, texts)]})
+
+    return checked(text)
+
+
 def sampled_document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sampled ids of every document, and whether they decode to the same text."""
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
-    text = F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", text.alias("text"), encode_pieces(text, model_path).alias("ids")).select(
-        "doc_id", "ids", F.size("ids").alias("n_ids"),
-        (decode_pieces(F.col("ids"), model_path) == F.col("text")).alias("lossless"))
+    return documents.select("doc_id", checked_pieces(F.col("text"), model_path).alias("found")).select(
+        "doc_id", "found.ids", F.size("found.ids").alias("n_ids"), "found.lossless")
