@@ -6,7 +6,10 @@ A feed is a folder of Parquet files that grows as the source delivers rows. Ever
   resumes from the last committed micro-batch and never reads a file twice;
 * each micro-batch writes its updated groups to ``<table>/_updates/batch=<id>`` with overwrite, so a batch that is
   replayed after a failure replaces its own output instead of adding to it;
-* :func:`read_upserted` merges that log into the current table: for each group, the row of the latest batch.
+* every few micro-batches the updates are merged into a table with one row per group, ``<table>/_merged/upto=<id>``;
+* :func:`read_upserted` reads the last merged table and the updates since then: for each group, the latest row.
+
+Updates and merged tables older than the last merge are no longer read and may be deleted.
 
 Aggregates that Spark cannot keep incrementally (distinct counts) are kept at a finer grain in the state store,
 (key, version) or (operator, day, key), and rolled up when the table is read.
@@ -14,6 +17,7 @@ Aggregates that Spark cannot keep incrementally (distinct counts) are kept at a
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +27,8 @@ from roadlens.operators import rollups as R
 from roadlens.schemas import KEY, OCCURRENCE, VICTIM
 from roadlens.sources.tables import read_table
 
+MERGES_SCHEMA = "upto long"
+
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,32 +41,62 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, file_glob: s
     return reader.parquet(path)
 
 
-def _upsert_writer(table_path: str, group_cols: list[str]):
+def upsert_writer(table_path: str, group_cols: list[str], merge_every: int = 20):
+    """Function for ``foreachBatch`` that upserts each micro-batch into the table; a repeated batch changes nothing."""
+    table = table_path.rstrip("/")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("__batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/_updates/batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{table}/_updates/batch={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            spark = batch.sparkSession
+            read_upserted(spark, table, group_cols, batch_id).write.mode("overwrite").parquet(
+                f"{table}/_merged/upto={batch_id}")
+            # Written last: a merge counts only once all of it is there.
+            spark.createDataFrame([(batch_id,)], MERGES_SCHEMA).write.mode("append").parquet(f"{table}/_merges")
+
     return write_batch
 
 
 def run_upsert_stream(aggregated: DataFrame, table_path: str, checkpoint_path: str, group_cols: list[str],
-                      available_now: bool = True, processing_time: str | None = None):
-    """Start a streaming aggregate in update mode whose micro-batches are written to the upsert log.
+                      available_now: bool = True, processing_time: str | None = None, merge_every: int = 20):
+    """Start a streaming aggregate in update mode whose micro-batches are upserted into a table.
 
     With ``available_now`` the query processes what the feed holds and stops; otherwise it runs on
-    ``processing_time`` triggers. Returns the started query.
+    ``processing_time`` triggers. After every ``merge_every`` batches the updates are merged. Returns the started query.
     """
     writer = (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_upsert_writer(table_path, group_cols)))
+              .foreachBatch(upsert_writer(table_path, group_cols, merge_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, table_path: str, group_cols: list[str]) -> DataFrame:
-    """The current table: for each group, its row from the latest micro-batch that updated it."""
-    log = spark.read.parquet(f"{table_path.rstrip('/')}/_updates")
+def _last_merge(spark: SparkSession, table: str, before: int | None) -> int | None:
+    """The latest merged batch, optionally before a given one; None without any."""
+    try:
+        merges = spark.read.schema(MERGES_SCHEMA).parquet(f"{table}/_merges")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return (merges if before is None else merges.filter(F.col("upto") < before)).agg(F.max("upto")).first()[0]
+
+
+def read_upserted(spark: SparkSession, table_path: str, group_cols: list[str], upto: int | None = None) -> DataFrame:
+    """The table after all micro-batches, or after batch ``upto``: for each group, its row from the latest update.
+
+    Reads the last merged table and only the updates that came after it.
+    """
+    table = table_path.rstrip("/")
+    rows = spark.read.parquet(f"{table}/_updates")
+    if upto is not None:
+        rows = rows.filter(F.col("batch") <= upto)
+    merged = _last_merge(spark, table, upto)
+    if merged is not None:
+        rows = rows.filter(F.col("batch") > merged).unionByName(
+            spark.read.parquet(f"{table}/_merged/upto={merged}").withColumn("batch", F.lit(merged)))
     latest = Window.partitionBy(*group_cols).orderBy(F.col("batch").desc())
-    return log.withColumn("__rn", F.row_number().over(latest)).filter("__rn = 1").drop("__rn", "__batch", "batch")
+    return rows.withColumn("__rn", F.row_number().over(latest)).filter("__rn = 1").drop("__rn", "batch")
 
 
 # Occurrence current state -------------------------------------------------------------------------------------

@@ -53,6 +53,16 @@ def test_current_state_survives_restart_and_late_rows(spark):
     assert got[(8, 3)][:3] == (1, 1, "C")
 
 
+def test_updates_are_merged_and_repeated_batches_change_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write = feeds.upsert_writer(table, ["k"], merge_every=2)
+    batches = [{"a": 1, "b": 1}, {"a": 2}, {"b": 3, "c": 3}, {"c": 4}, {"a": 5}]
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        write(spark.createDataFrame(list(batches[number].items()), "k string, n long"), number)
+    assert dict(feeds.read_upserted(spark, table, ["k"]).collect()) == {"a": 5, "b": 3, "c": 4}
+    assert dict(spark.read.parquet(f"{table}/_merged/upto=3").collect()) == {"a": 2, "b": 3, "c": 4}
+
+
 def test_daily_counts_count_keys_once_per_date(spark):
     work = tempfile.mkdtemp(prefix="run-")
     feed = f"{work}/feed"
