@@ -73,15 +73,23 @@ def density_hotspot_clusters(spark: SparkSession, source_dir: str, eps_metres: i
     An accident is a core point when at least ``min_points`` accidents (itself included) lie within
     ``eps_metres`` on the same road; clusters are runs of core points with gaps of at most ``eps_metres`` plus the
     border accidents near them. ``cluster_id`` is the road and the km of the cluster's first core accident.
+    ``latitude`` and ``longitude`` are those of the accident's km marker, null where the km has none; of several
+    markers the one with the least coordinates counts.
     """
     t = tables_of(spark, source_dir)
     rows = accident_rows(t).filter(F.col("num_km").isNotNull()).select(
-        *KEY, F.col("nome_reduzido_rodovia").alias("road"),
+        *KEY, F.col("nome_reduzido_rodovia").alias("road"), "num_km",
         (F.col("num_km").cast("long") * 1000 + F.coalesce(F.col("qtd_complemento"), F.lit(0))).alias("pos"))
     clustered = density_clusters(rows, eps=eps_metres, min_points=min_points)
+    located = t.km_marker.df.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).groupBy(
+        F.col("rodovia").alias("road"), F.col("km").alias("num_km")).agg(F.min(F.struct("lat", "lon")).alias("place"))
     cluster_id = F.when(F.col("cluster_start").isNotNull(),
                         F.concat(F.col("road"), F.lit("@"), F.format_string("%.3f", F.col("cluster_start") / 1000.0)))
-    out = clustered.select(*KEY, "road", (F.col("pos") / 1000.0).alias("km"), "role", cluster_id.alias("cluster_id"))
-    sizes = out.filter(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("cluster_size"))
-    return out.join(sizes, "cluster_id", "left").select(*KEY, "road", "km", "role", "cluster_id", "cluster_size")
+    out = clustered.join(t.km_marker.derive(located).side(), ["road", "num_km"], "left").select(
+        *KEY, "road", (F.col("pos") / 1000.0).alias("km"), F.col("place.lat").alias("latitude"),
+        F.col("place.lon").alias("longitude"), "role", cluster_id.alias("cluster_id"))
+    # Noise has no cluster to look up. Its own position as the key spreads it over the tasks of the join.
+    out = out.withColumn("__group", F.coalesce("cluster_id", F.concat_ws("#", "road", F.col("km").cast("string"))))
+    sizes = out.filter(F.col("cluster_id").isNotNull()).groupBy("__group").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return out.join(sizes, "__group", "left").select(
+        *KEY, "road", "km", "latitude", "longitude", "role", "cluster_id", "cluster_size")
