@@ -1,7 +1,7 @@
 """Size-checked broadcast of dimension tables.
 
 Fact tables grow with the data; the km markers, the road network and the dictionaries do not. A dimension is only
-broadcast after its row count has been measured against a bound. Beyond the bound the join falls back to a
+broadcast after its size has been measured against a bound. Beyond the bound the join falls back to a
 shuffle join on the same keys, so a dimension that grows never blows executor memory.
 """
 
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor. The fixed dimensions hold about 10,000 rows.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in bytes of its rows as JSON, that is broadcast to every executor. The fixed ones hold about 1 MB.
+MAX_BROADCAST_BYTES = 100 << 20
 
 
-# Row counts already measured in this process, keyed by the plan and the exact input files (path, size, mtime), so
-# a dimension is counted once and counted again only when its files change.
+# Sizes already measured in this process, keyed by the plan and the exact input files (path, size, mtime), so a
+# dimension is measured once and again only when its files change.
 _MEASURED: dict = {}
 
 
@@ -33,35 +33,35 @@ def _file_signature(df: DataFrame):
     return tuple(sig)
 
 
-def measured_rows(df: DataFrame) -> int:
-    """Row count of ``df``, reused while its plan and input files are unchanged."""
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all rows of ``df`` as JSON, reused while its plan and input files are unchanged."""
     sig = _file_signature(df)
     key = (df.semanticHash(), sig) if sig is not None else None
     if key is not None and key in _MEASURED:
         return _MEASURED[key]
-    n = df.count()
+    n = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if key is not None:
         _MEASURED[key] = n
     return n
 
 
 class Dimension:
-    """A small table with a measured row count, joined by broadcast when the count allows it."""
+    """A small table with a measured size, joined by broadcast when the size allows it."""
 
-    def __init__(self, df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None):
+    def __init__(self, df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, size: int | None = None):
         self.df = df
-        self.max_rows = max_rows
-        self._rows = rows
+        self.max_bytes = max_bytes
+        self._size = size
 
     @property
-    def rows(self) -> int:
-        if self._rows is None:
-            self._rows = measured_rows(self.df)
-        return self._rows
+    def size(self) -> int:
+        if self._size is None:
+            self._size = measured_bytes(self.df)
+        return self._size
 
     @property
     def broadcastable(self) -> bool:
-        return self.rows <= self.max_rows
+        return self.size <= self.max_bytes
 
     def side(self, df: DataFrame | None = None) -> DataFrame:
         """``df`` (a projection of this dimension) marked for broadcast if the measured size allows it."""
@@ -70,8 +70,8 @@ class Dimension:
 
     def derive(self, df: DataFrame) -> "Dimension":
         """A filtered or projected view of this dimension; it can only be as large as the parent."""
-        return Dimension(df, self.max_rows, rows=self.rows if self.broadcastable else None)
+        return Dimension(df, self.max_bytes, size=self.size if self.broadcastable else None)
 
 
-def as_dimension(df: DataFrame | Dimension, max_rows: int = MAX_BROADCAST_ROWS) -> Dimension:
-    return df if isinstance(df, Dimension) else Dimension(df, max_rows)
+def as_dimension(df: DataFrame | Dimension, max_bytes: int = MAX_BROADCAST_BYTES) -> Dimension:
+    return df if isinstance(df, Dimension) else Dimension(df, max_bytes)
