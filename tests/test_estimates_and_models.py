@@ -1,11 +1,14 @@
 """Approximate queries within their stated bounds, samples, suggestions by brute force, and model quality."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from roadlens.operators.recode import recode
 from roadlens.plans import approximate, models, quality
 from roadlens.plans.accident_set import ACCIDENTS_SQL_CTE
+from roadlens.session import stored
 from roadlens.sources.tables import SourceTables
 
 
@@ -125,10 +128,32 @@ def test_cause_imputation_predicts_known_labels_for_missing_causes(spark, sf001)
     assert {r[0] for r in out.select("predicted_cause").distinct().collect()} <= known | codes
 
 
-def test_kmeans_centres_cover_located_accidents(spark, sf001):
+def test_kmeans_centres_lie_nearer_to_accidents_than_random_ones(spark, sf001):
     out = models.kmeans_hotspot_centres(spark, sf001, k=8).collect()
     assert 1 <= len(out) <= 8
-    located = models.located_accidents(SourceTables(spark, sf001)).select(
-        "cod_concessionaria", "num_ocorrencia").distinct().count()
-    assert sum(r["accidents"] for r in out) == located
-    assert all(-25.5 <= r["latitude"] <= -19.5 and -53.5 <= r["longitude"] <= -44.0 for r in out)
+    points = models.located_accidents(SourceTables(spark, sf001)).groupBy("cod_concessionaria", "num_ocorrencia").agg(
+        F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")).toPandas()
+    assert sum(r["accidents"] for r in out) == len(points)
+    points = points[["latitude", "longitude"]].to_numpy()
+
+    def spread(centres):
+        return ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+
+    found = spread(np.array([[r["latitude"], r["longitude"]] for r in out]))
+    rng = np.random.default_rng(1)
+    assert found < min(spread(points[rng.choice(len(points), 8, replace=False)]) for _ in range(10))
+
+
+def test_cause_imputation_finds_causes_that_follow_from_other_attributes(spark, data_root):
+    t = SourceTables(spark, f"{data_root}/sf0.01")
+    rows = stored(recode(models.accident_features(t), F.col("cod_causa_provavel").cast("string"), t.recode_entry,
+                         "causa", "cause").filter("cause IS NOT NULL"), "known-causes")
+    # Made up for the test: three of four causes follow from the class of the accident, the others are as recorded.
+    rows = rows.withColumn("cause", F.when(F.pmod(F.xxhash64("num_ocorrencia", F.lit(1)), F.lit(4)) > 0,
+                                           F.col("class_std")).otherwise(F.col("cause")))
+    tested = F.pmod(F.xxhash64("num_ocorrencia"), F.lit(4)) == 0
+    found = models.predict_causes(models.fit_causes(rows.filter(~tested)), rows.filter(tested))
+    pairs = found.join(rows, ["cod_concessionaria", "num_ocorrencia"]).select("cause", "predicted_cause").toPandas()
+    commonest = rows.filter(~tested).groupBy("cause").count().orderBy(F.desc("count"), "cause").first()["cause"]
+    right = (pairs["cause"] == pairs["predicted_cause"]).mean()
+    assert right > 0.6 and right > 1.5 * (pairs["cause"] == commonest).mean()
