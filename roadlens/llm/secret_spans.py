@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -17,8 +19,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Wider than ASSIGN: more credential words, and values with any characters up to white space or a closing quote.
 CREDENTIAL = re.compile(
-    r"(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|auth|pin|[a-z]+[_-]key|apikey)"
-    r"[\"']?[\x20\t]*(?::|=>?|:=)[\x20\t]*(?:\"([^\"\s]+)\"|'([^'\s]+)'|([^\s\"']+))", re.IGNORECASE | re.ASCII)
+    r"(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|auth|pin|(?<=[a-z])[_-]key|apikey)"
+    r"[\"']?[\x20\t]*(?::=?|=>?)[\x20\t]*(?:\"([^\"\s]+)\"|'([^'\s]+)'|([^\s\"']+))", re.IGNORECASE | re.ASCII)
 
 # Kinds in the order in which spans at the same place are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -44,10 +46,11 @@ def secret_spans(text: str) -> list[Span]:
     # The other forms need one of these characters, which most texts lack.
     if ":" in text or "=" in text:
         spans += [Span("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        known = list(spans)
+        known = sorted(spans, key=lambda x: x.start)
+        starts, reached = [x.start for x in known], [0, *accumulate((x.end for x in known), max)]
         for match in CREDENTIAL.finditer(text):
             start, end = match.span(match.lastindex)
-            if not any(x.start < end and start < x.end for x in known) and (
+            if reached[bisect_left(starts, end)] <= start and (
                     end - start > LONGEST_VALUE or guess_cost(text[start:end]) >= SECRET_COST):
                 spans.append(Span("guess", start, end))
     return sorted(spans, key=lambda x: (x.start, KINDS.index(x.kind)))
