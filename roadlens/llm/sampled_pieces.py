@@ -1,17 +1,21 @@
 """SentencePiece encoding with merge dropout, and its exact inverse.
 
-A merge-type SentencePiece model joins neighbouring symbols in the order of its scores. Here a keyed hash skips some of
-the possible merges, so a model in training sees rare words cut in several ways. The same seed always gives the same
-ids; another seed, for instance one for each epoch, gives other cuts. Without dropout the ids are those of the library.
+A merge-type SentencePiece model joins neighbouring symbols in the order of its scores. Here some of the
+possible merges are skipped at random, anew for each occurrence of a word, so a model in training sees words cut in
+several ways. The same text and seed always give the same ids; another seed, for instance one for each epoch, gives
+other cuts. Without dropout the ids are those of the library.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -22,20 +26,21 @@ from pyspark.sql import functions as F
 
 # Stands for a space within pieces.
 SPACE = chr(0x2581)
-# Chunks kept by a worker over all variants; a variant's share starts anew when it is full.
+# Cuts of chunks kept by a worker, which starts anew when it has more.
 MOST_CHUNKS = 400_000
 LONGEST_CHUNK = 100
 # Characters up to which looking through the whole agenda is faster than a heap.
 LONGEST_SCANNED = 40
 NO_MERGE = float("inf")
-# Multiplicative hash of a merge: the text's key, the place and the length decide alone.
-MIXER, LOW_BITS = 0x9E3779B97F4A7C15, 2 ** 64 - 1
+# A wait beyond the merges of any text.
+NEVER = 2 ** 62
+DRAWN_AT_ONCE = 512
 
 
 class PieceSampler:
-    """Encoder of one model file with a dropout share, a seed, and a number of cuts that each word may get."""
+    """Encoder of one model file with a dropout share and a seed; ``most_chunks`` bounds the cuts that it remembers."""
 
-    def __init__(self, model_path: str, dropout: float, seed: int, variants: int):
+    def __init__(self, model_path: str, dropout: float, seed: int, most_chunks: int = MOST_CHUNKS):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         ids = range(model.get_piece_size())
         self.raw = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
@@ -50,81 +55,114 @@ class PieceSampler:
         alone = "".join(char for char in "\n\r\t" if char not in held)
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone
                                  else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.limit, self.seed = int(dropout * 2 ** 64), seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        self.dropout, self.seed, self.most_chunks = dropout, seed, most_chunks
+        # Merges after the last skipped one, and packed ids, by chunk or by chunk and waits before each skipped merge.
+        self.known: dict[str | tuple, tuple[int, bytes]] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text``. A hash of the text picks which of their variants its words take."""
+        """Ids of ``text``. Each occurrence of a word draws its own merges, from a hash of the text and its place."""
         if not text:
             return np.empty(0, np.int32)
-        variant = xxhash.xxh64_intdigest(text, self.seed) % len(self.known)
-        known = self.known[variant]
-        if len(known) > MOST_CHUNKS // len(self.known):
+        known = self.known
+        if len(known) > self.most_chunks:
             known.clear()
         # A character that looks like the stand-in for a space is spelt in bytes, so that it survives.
         first, *others = text.split(SPACE)
         chunks = self.chunks.findall(SPACE + first.replace(" ", SPACE))
         for part in others:
             chunks += ["", *self.chunks.findall(part.replace(" ", SPACE))]
-        new = set(chunks).difference(known)
-        for chunk in new:
-            known[chunk] = self._ids(chunk, variant)
-        ids = np.frombuffer(b"".join([known[chunk] for chunk in chunks]), np.int32)
-        for chunk in new:
-            if len(chunk) > LONGEST_CHUNK:
-                del known[chunk]
-        return ids
+        waits, unknown, parts = self._waits(text), (NEVER + 1, b""), []
+        for chunk, wait in zip(chunks, waits):
+            merges, ids = known.get(chunk, unknown)
+            parts.append(ids if wait >= merges else self._ids(chunk, wait, waits))
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` came from."""
         raw = self.raw
         return b"".join([raw[i] for i in ids.tolist()])[1:].decode()
 
-    def _ids(self, chunk: str, variant: int) -> bytes:
+    def _waits(self, text: str) -> Iterator[int]:
+        """Endless random numbers of merges before the next skipped one, the same for the same text and seed.
+
+        They are what drawing for each merge alone would give, so a cut without a skip needs a single number.
+        """
+        if not self.dropout:
+            yield from repeat(NEVER)
+        bits = np.random.PCG64(xxhash.xxh64_intdigest(text, self.seed))
+        scale = math.log1p(-self.dropout) if self.dropout < 1 else -math.inf
+        while True:
+            shares = ((bits.random_raw(DRAWN_AT_ONCE) >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
+            yield from np.minimum(np.log(shares) / scale, NEVER).astype(np.int64).tolist()
+
+    def _ids(self, chunk: str, wait: int, waits: Iterator[int]) -> bytes:
         """Packed ids of a chunk; an empty one stands for the character that looks like a space within pieces."""
-        pieces = self._merged(chunk, xxhash.xxh64_intdigest(chunk, self.seed * len(self.known) + variant)) or [None]
+        known, drawn, key = self.known, [wait], chunk
+        while (found := known.get(key)) and drawn[-1] < found[0]:
+            key = (chunk, *drawn)
+            drawn.append(next(waits))
+        if found:
+            return found[1]
+        merge = self._merged if len(chunk) <= LONGEST_SCANNED else self._merged_long
+        pieces, left = merge(chunk, drawn, waits)
         ids = []
-        for piece in pieces:
+        for piece in pieces or [None]:
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids += [self.byte_ids[byte] for byte in (piece or SPACE).encode()]
-        return struct.pack(f"={len(ids)}i", *ids)
+        packed = struct.pack(f"={len(ids)}i", *ids)
+        if len(chunk) <= LONGEST_CHUNK:
+            known[(chunk, *drawn[:-1]) if len(drawn) > 1 else chunk] = drawn[-1] - left, packed
+        return packed
+
+    def _merged(self, chunk: str, drawn: list[int], waits: Iterator[int]) -> tuple[list[str], int]:
+        """Pieces of ``chunk``, and what is left of the last wait: the best merge first, the left one of equals.
 
-    def _merged(self, chunk: str, key: int) -> list[str]:
-        """Pieces of ``chunk``: the best merge first, the left one of equals, without those that the hash skips."""
-        if len(chunk) > LONGEST_SCANNED:
-            return self._merged_long(chunk, key)
-        symbols, cost, limit = list(chunk), self.costs.get, self.limit
+        A merge is skipped after each wait in ``drawn``, which is continued from ``waits``.
+        """
+        symbols, cost = list(chunk), self.costs.get
         agenda = [cost(a + b, NO_MERGE) for a, b in zip(symbols, symbols[1:])]
+        skips, wait = 0, drawn[0]
         while agenda and (best := min(agenda)) < NO_MERGE:
             at = agenda.index(best)
-            pair = symbols[at] + symbols[at + 1]
-            if limit and ((key ^ (at << 20) ^ len(pair)) * MIXER & LOW_BITS) < limit:
+            if not wait:
                 agenda[at] = NO_MERGE
+                skips += 1
+                if skips == len(drawn):
+                    drawn.append(next(waits))
+                wait = drawn[skips]
                 continue
+            wait -= 1
+            pair = symbols[at] + symbols[at + 1]
             symbols[at:at + 2] = [pair]
             del agenda[at]
             if at:
                 agenda[at - 1] = cost(symbols[at - 1] + pair, NO_MERGE)
             if at < len(agenda):
                 agenda[at] = cost(pair + symbols[at + 1], NO_MERGE)
-        return symbols
+        return symbols, wait
 
-    def _merged_long(self, chunk: str, key: int) -> list[str]:
+    def _merged_long(self, chunk: str, drawn: list[int], waits: Iterator[int]) -> tuple[list[str], int]:
         """As ``_merged``, with a heap for the agenda, whose time does not grow with the square of the length."""
-        symbols, costs, limit = list(chunk), self.costs, self.limit
+        symbols, costs = list(chunk), self.costs
         count = len(symbols)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         agenda = [(costs[pair], at, at + 1, pair) for at in range(count - 1)
                   if (pair := symbols[at] + symbols[at + 1]) in costs]
         heapq.heapify(agenda)
+        skips, wait = 0, drawn[0]
         while agenda:
             _, left, right, pair = heapq.heappop(agenda)
             if not symbols[left] or after[left] != right or symbols[left] + symbols[right] != pair:
                 continue
-            if limit and ((key ^ (left << 20) ^ len(pair)) * MIXER & LOW_BITS) < limit:
+            if not wait:
+                skips += 1
+                if skips == len(drawn):
+                    drawn.append(next(waits))
+                wait = drawn[skips]
                 continue
+            wait -= 1
             symbols[left], symbols[right] = pair, ""
             following, previous = after[right], before[left]
             after[left] = following
@@ -134,21 +172,21 @@ class PieceSampler:
                     heapq.heappush(agenda, (costs[wider], left, following, wider))
             if previous >= 0 and (wider := symbols[previous] + pair) in costs:
                 heapq.heappush(agenda, (costs[wider], previous, left, wider))
-        return [symbol for symbol in symbols if symbol]
+        return [symbol for symbol in symbols if symbol], wait
 
 
 @lru_cache(maxsize=4)
-def piece_sampler(model_path: str, dropout: float, seed: int, variants: int) -> PieceSampler:
+def piece_sampler(model_path: str, dropout: float, seed: int) -> PieceSampler:
     """The worker's own sampler, kept from one task to the next."""
-    return PieceSampler(model_path, dropout, seed, variants)
+    return PieceSampler(model_path, dropout, seed)
 
 
-def encode_pieces(text: Column, model_path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2) -> Column:
+def encode_pieces(text: Column, model_path: str, dropout: float = 0.1, seed: int = 0) -> Column:
     """Ids of a text column as ``array<int>``; a null text has no ids."""
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        sampler = piece_sampler(model_path, dropout, seed, variants)
+        sampler = piece_sampler(model_path, dropout, seed)
         return pd.Series([sampler.encode(x or "") for x in texts], dtype=object)
 
     return encoded(text)
@@ -159,18 +197,18 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        sampler = piece_sampler(model_path, 0.0, 0, 1)
+        sampler = piece_sampler(model_path, 0.0, 0)
         return pd.Series([sampler.decode(x) for x in rows], dtype=object)
 
     return decoded(ids)
 
 
-def checked_pieces(text: Column, model_path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2) -> Column:
+def checked_pieces(text: Column, model_path: str, dropout: float = 0.1, seed: int = 0) -> Column:
     """``struct<ids, lossless>``: the ids of ``encode_pieces``, each text decoded again at once and compared."""
 
     @F.pandas_udf("ids array<int>, lossless boolean")
     def checked(texts: pd.Series) -> pd.DataFrame:
-        sampler = piece_sampler(model_path, dropout, seed, variants)
+        sampler = piece_sampler(model_path, dropout, seed)
         ids = [sampler.encode(x or "") for x in texts]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
                              "lossless": [sampler.decode(x) == (y or "") for x, y in zip(ids, texts)]})

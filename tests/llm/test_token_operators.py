@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -119,6 +120,24 @@ def test_pieces_without_dropout_equal_the_library():
             assert sampler.encode(text).tolist() == library.encode(text)
 
 
+def test_each_occurrence_draws_its_own_merges():
+    text = " ".join(["segmentation"] * 4000)
+    sampler = PieceSampler(PIECES, 0.1, 1)
+    ids = sampler.encode(text)
+    cuts = Counter("".join(" " if sampler.raw[i].startswith(b" ") else "|" for i in ids).split(" ")[1:])
+    assert len(cuts) > 2 and sampler.decode(ids) == text
+    # What is remembered of other texts does not change the ids.
+    assert PieceSampler(PIECES, 0.1, 1, 0).encode(text).tolist() == sampler.encode(text).tolist() == ids.tolist()
+
+
+def test_merges_are_skipped_as_often_as_the_dropout_says():
+    # The two letters join in one merge, or stay apart when it is skipped.
+    sampler = PieceSampler(PIECES, 0.1, 1)
+    joined = sampler.encode("\n".join(["in"] * 20_000))
+    whole = sum(sampler.raw[i] == b"in" for i in joined)
+    assert abs(whole / 20_000 - 0.9) < 0.01
+
+
 def test_dropout_varies_by_seed_and_decodes_losslessly(documents):
     first, again, other = (encode_pieces(F.col("text"), PIECES, 0.3, seed) for seed in (1, 1, 2))
     rows = documents.select("text", first.alias("a"), again.alias("b"), other.alias("c"),
