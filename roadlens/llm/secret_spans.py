@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -39,7 +39,7 @@ def secret_spans(text: str) -> list[Span]:
     """Spans of all secrets in ``text``, in code points, sorted by start and kind.
 
     ``assign``, ``access`` and ``hex`` have known forms. ``guess`` spans hold values beside a credential word that none
-    of those covers and that are hard to guess. Values beyond ``LONGEST_VALUE`` are no passwords but still secrets.
+    of those covers as a whole and that are hard to guess. Values beyond ``LONGEST_VALUE`` are no passwords but still secrets.
     """
     spans = [Span("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [Span("hex", *m.span()) for m in HEX.finditer(text)]
@@ -50,7 +50,7 @@ def secret_spans(text: str) -> list[Span]:
         starts, reached = [x.start for x in known], [0, *accumulate((x.end for x in known), max)]
         for match in CREDENTIAL.finditer(text):
             start, end = match.span(match.lastindex)
-            if reached[bisect_left(starts, end)] <= start and (
+            if reached[bisect_right(starts, start)] < end and (
                     end - start > LONGEST_VALUE or guess_cost(text[start:end]) >= SECRET_COST):
                 spans.append(Span("guess", start, end))
     return sorted(spans, key=lambda x: (x.start, KINDS.index(x.kind)))
