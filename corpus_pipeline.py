@@ -16,10 +16,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: without any letter, or alike to several languages."""
+    """Drop documents whose language can't be told: without any letter, or alike to several languages.
+
+    If no label exists to learn from, only null texts and texts without a letter go.
+    """
     model = language_id.train(docs)
     if model is None:
-        return docs.limit(0)
+        return docs.filter(F.col("text").rlike("\\p{L}"))
     rows = docs.select(F.struct("*").alias("document"), model.predict(F.col("text")).alias("found"))
     known = (F.col("found.language") != language_id.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
     return rows.filter(known).select("document.*")

@@ -69,6 +69,6 @@ def test_documents_without_rows_or_labels(spark, corpus, tmp_path):
     empty.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
-    docs = documents(spark, [(1, "bola kasa", None), (2, None, None)])
-    assert corpus_pipeline.keep_good_quality(spark, docs, folder).count() == 2
-    assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() == 0
+    docs = documents(spark, [(1, "bola kasa", None), (2, None, None), (3, "12 !?", None)])
+    assert corpus_pipeline.keep_good_quality(spark, docs, folder).count() == 3
+    assert [x["doc_id"] for x in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()] == [1]
