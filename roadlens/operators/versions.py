@@ -6,7 +6,9 @@ greatest update time; ties go to the row that is greatest column by column in ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.schemas import KEY
@@ -26,3 +28,16 @@ def current_rows(df: DataFrame, key: list[str] | None = None, version_col: str =
                                                       if c != version_col and c not in key]
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+
+
+def current_by(df: DataFrame, day: dt.date, value: Column, key: list[str] | None = None) -> DataFrame:
+    """``value`` of each key's current row as known at the end of ``day`` and as known now: ``key, then, now``.
+
+    ``value`` must be orderable and never null. ``then`` is null for keys that had no row by that day. Both states come
+    from one pass: the current row among those up to the day and the one among later rows, at most two for each key.
+    """
+    key = key or KEY
+    known = F.col("dt_atualizacao") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    latest = current_rows(df.withColumn("__known", known), key=[*key, "__known"])
+    then, since = F.max(F.when(F.col("__known"), value)), F.max(F.when(~F.col("__known"), value))
+    return latest.groupBy(*key).agg(then.alias("then"), F.coalesce(since, then).alias("now"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import in_period, in_valid_period
@@ -29,10 +29,10 @@ EXCLUDED_ROADS = ["SP000", "FORA"]
 ACCIDENT_ONLY_COLUMNS = [f.name for f in ACCIDENT.fields if f.name not in (*KEY, "cod_status", "dt_atualizacao")]
 
 
-def closed_reportable(occ: DataFrame) -> DataFrame:
-    """Current occurrence rows that qualify as reportable accidents (status, flags, road)."""
+def is_reportable() -> Column:
+    """True for current occurrence rows that qualify as reportable accidents (status, flags, road)."""
     road = F.col("nome_reduzido_rodovia")
-    return occ.filter(
+    return (
         (F.col("cod_status") == F.lit("F"))
         & (F.col("ind_relatorio_concessionaria") == F.lit(1))
         & (F.coalesce(F.col("ind_fora_concessao"), F.lit(0)) == F.lit(0))
@@ -50,7 +50,7 @@ def accident_rows(tables: SourceTables, period: str = "valid", as_of: dt.date |
     ``as_of`` and ``years`` (extracts).
     """
     slice_years = list(years) if period == "slices" and years is not None else None
-    occ = closed_reportable(tables.current_occurrence(slice_years))
+    occ = tables.current_occurrence(slice_years).filter(is_reportable())
     d = F.col("data_ocorrencia")
     occ = occ.filter(in_valid_period(d) if period == "valid" else in_period(d, as_of, years))
     acc = tables.current_accident().filter(F.col("cod_status") == F.lit("F"))
@@ -72,10 +72,10 @@ OCCURRENCE_COLUMNS = [f.name for f in OCCURRENCE.fields]
 ACCIDENT_COLUMNS = [f.name for f in ACCIDENT.fields]
 
 
-def _latest_sql(table: str, columns: list[str]) -> str:
+def _latest_sql(table: str, columns: list[str], known: str = "true") -> str:
     order = ", ".join(["dt_atualizacao DESC NULLS LAST"]
                       + [f"{c} DESC NULLS LAST" for c in columns if c != "dt_atualizacao"])
-    return (f"SELECT * FROM {table} QUALIFY row_number() OVER "
+    return (f"SELECT * FROM {table} WHERE {known} QUALIFY row_number() OVER "
             f"(PARTITION BY cod_concessionaria, num_ocorrencia ORDER BY {order}) = 1")
 
 
@@ -100,6 +100,22 @@ accidents AS (
     AND {SQL_DATE.format(c="o.data_ocorrencia")} BETWEEN DATE '2020-01-01' AND DATE '2026-12-31'
 )"""
 
+
+
+def accident_slices_sql(as_of: dt.date = PERIOD_END, known: str = "true") -> str:
+    """Accidents of the year slices up to ``as_of`` with all columns and ``year``, among the source rows ``known``."""
+    day = "o.data_ocorrencia"
+    return f"""
+  SELECT o.*, {", ".join("a." + c for c in ACCIDENT_ONLY_COLUMNS)}, CAST({day} // 10000 AS INTEGER) AS year
+  FROM ({_latest_sql("occurrence", OCCURRENCE_COLUMNS, known)}) o
+  JOIN ({_latest_sql("accident", ACCIDENT_COLUMNS, known)}) a USING (cod_concessionaria, num_ocorrencia)
+  WHERE o.cod_status = 'F' AND a.cod_status = 'F' AND o.ind_relatorio_concessionaria = 1
+    AND coalesce(o.ind_fora_concessao, 0) = 0 AND coalesce(o.ind_nao_localizado, 0) = 0
+    AND o.nome_reduzido_rodovia IS NOT NULL AND o.nome_reduzido_rodovia NOT IN ('SP000', 'FORA')
+    AND {day} // 10000 BETWEEN 2020 AND 2026 AND {day} % 10000 BETWEEN 101 AND 1231
+    AND {day} <= {as_of:%Y%m%d}"""
+
+
 # Closed victims with their severity class (null when the code is null or unmapped).
 VICTIM_CLASSES_SQL_CTE = """
 victim_classes AS (

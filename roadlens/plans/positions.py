@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.position import (
     is_number_text, km_decimal, lot_extension_id, lot_road_id, number_from_text, point_ewkt, road_km_label,
     source_extension_id,
 )
-from roadlens.functions.text import SENTINEL, fallback_if_unreported, remove_spaces
+from roadlens.functions.text import SENTINEL, col_of, fallback_if_unreported, remove_spaces
 from roadlens.operators.linear_ref import marker_lookup, segment_match
 from roadlens.plans.accident_set import accident_rows
 from roadlens.plans.reports import _BASE
@@ -20,10 +20,10 @@ SEGMENT_ATTRIBUTES = {"municipio": "seg_municipio", "jurisdicao": "jurisdicao",
                       "reg_adm_sp": "reg_adm_sp"}
 
 
-def backfilled_coordinate(reported: str, marker: str) -> F.Column:
+def backfilled_coordinate(reported: str, marker: Column | str) -> Column:
     """The marker's value when the reported text is null or the sentinel, else the text read as a number."""
     c = F.col(reported)
-    return F.when(c.isNull() | (c == F.lit(SENTINEL)), F.col(marker)).otherwise(number_from_text(c))
+    return F.when(c.isNull() | (c == F.lit(SENTINEL)), col_of(marker)).otherwise(number_from_text(c))
 
 
 def coordinate_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
