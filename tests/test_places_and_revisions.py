@@ -137,7 +137,7 @@ def test_combinations_without_accidents_are_empty(spark):
 
 
 def test_tiles_count_an_accident_once_where_its_markers_share_a_tile(spark):
-    markers = [("SP330", 12, -22.0, -47.0, "1"), ("SP330", 12, -22.0, -47.03, "2"), ("SP330", 12, None, None, "3")]
+    markers = [("SP330", 12, -22.0, -47.0, "1"), ("SP330", 12, -22.0, -46.99, "2"), ("SP330", 12, None, None, "3")]
     rows = [occurrence(1), occurrence(2, cod_latitude="-22.0", cod_longitude="-47.0"), occurrence(3, num_km=13),
             occurrence(4, cod_latitude="86", cod_longitude="0")]
     found = map_tiles.accident_map_tiles(spark, tables(
