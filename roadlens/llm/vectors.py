@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def finite(vector: Column) -> Column:
+    """True for vectors without null or non-finite components; never null."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))),
+                      F.lit(False))
+
+
 def comparable(vector: Column) -> Column:
-    """True for vectors without null or non-finite components that are not all zero; never null."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    """True for finite vectors that are not all zero; never null."""
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
 def comparable_rows(rows: DataFrame, id_column: str, vector_column: str, *more: str) -> tuple[DataFrame, int]:
