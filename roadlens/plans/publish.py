@@ -8,14 +8,19 @@ executor re-reads the staging files instead of recomputing the curation).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.plans.accident_set import PERIOD_END
+from roadlens.plans.accident_set import PERIOD_END, accident_slices_sql
 from roadlens.plans.curation import curated_accidents
+from roadlens.plans.extracts import accident_extract
+from roadlens.schemas import KEY
 from roadlens.session import scratch_path
 from roadlens.sinks import outputs
+from roadlens.sinks.versioned import Change, VersionedTables
+from roadlens.sources.tables import as_known_on, tables_of
 
 
 def publish(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt.date = PERIOD_END, years=None,
@@ -85,3 +90,46 @@ def accident_point_table(spark: SparkSession, source_dir: str, out_dir: str | No
     path = (out_dir or _default_out(spark, "points")).rstrip("/")
     outputs.write_point_parquet(curated_accidents(spark, source_dir, as_of), path)
     return spark.read.parquet(path)
+
+
+# Ends of the years whose accidents are published as releases.
+RELEASE_DAYS = (dt.date(2024, 12, 31), dt.date(2025, 12, 31), dt.date(2026, 12, 31))
+
+
+def publish_release(spark: SparkSession, source_dir: str, folder: str, known_on: dt.date) -> int:
+    """Publish the accidents as known at the end of ``known_on`` as one complete release; returns the table's version.
+
+    The release becomes readable as its last step. Publishing a day again replaces its release and leaves the others.
+    """
+    accidents = accident_extract(spark, as_known_on(tables_of(spark, source_dir), known_on), as_of=known_on)
+    return VersionedTables(spark, folder).publish(accidents=Change(
+        accidents.withColumn("known_on", F.lit(known_on)), by="known_on", replaced=[known_on]))
+
+
+def read_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """The accidents of all releases; ``latest`` marks those of the release with the greatest ``known_on``."""
+    accidents = VersionedTables(spark, folder).read("accidents")
+    newest = accidents.agg(F.max("known_on")).first()[0]
+    return accidents.select("known_on", *KEY, "year", "data_ocorrencia", "nome_reduzido_rodovia",
+                            F.coalesce(F.col("known_on") == F.lit(newest), F.lit(False)).alias("latest"))
+
+
+def versioned_publication(spark: SparkSession, source_dir: str, known_on: Iterable[dt.date] = RELEASE_DAYS,
+                          out_dir: str | None = None) -> DataFrame:
+    """Publish a release for each day and read all releases back.
+
+    Without ``out_dir`` they go to a fresh folder under the session's checkpoint directory.
+    """
+    folder = out_dir or scratch_path(spark, "releases")
+    for day in known_on:
+        publish_release(spark, source_dir, folder, day)
+    return read_releases(spark, folder)
+
+
+def _release_sql(day: dt.date) -> str:
+    known = f"dt_atualizacao < TIMESTAMP '{day + dt.timedelta(days=1)}'"
+    return (f"SELECT DATE '{day}' AS known_on, cod_concessionaria, num_ocorrencia, year, data_ocorrencia, "
+            f"nome_reduzido_rodovia, {day == max(RELEASE_DAYS)} AS latest FROM ({accident_slices_sql(day, known)})")
+
+
+VERSIONED_PUBLICATION_SQL = " UNION ALL ".join(_release_sql(day) for day in RELEASE_DAYS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,16 @@ class SourceTables:
         return Dimension(self.table("recode_entry"))
 
 
+def as_known_on(tables: SourceTables, day: dt.date) -> SourceTables:
+    """The tables with only those occurrence and accident rows that had arrived by the end of ``day``.
+
+    Vehicles, victims and the dimensions carry no time of arrival and stay as they are.
+    """
+    next_day = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    known = {name: tables.table(name).filter(F.col("dt_atualizacao") < next_day) for name in ("occurrence", "accident")}
+    return SourceTables(tables.spark, tables.source_dir, tables.given | known)
+
+
 class CurrentStateTables(SourceTables):
     """Source tables whose current versions were materialised by :func:`write_current_tables`.
 
