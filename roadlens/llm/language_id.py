@@ -31,46 +31,54 @@ class LanguageModel:
     languages: list[str]
 
     def predict(self, text: Column) -> Column:
-        """``struct<language, score>`` of a text column, over all windows of each text.
+        """``struct<language, score, agreeing>`` of a text column, over all windows of each text.
 
-        The windows' mean log probabilities give the scores, so every part of a text counts alike. A null text or one
-        without a letter is ``und`` with score 0.
+        The windows' mean log probabilities give the scores, so every part of a text counts alike. ``agreeing`` is the
+        share of windows that speak for the language when taken alone. A null text or one without a letter is ``und``
+        with score 0.
         """
         network, languages = self.network, np.array(self.languages)
 
-        @F.pandas_udf("language string, score double")
+        @F.pandas_udf("language string, score double, agreeing double")
         def language(texts: pd.Series) -> pd.DataFrame:
-            names, scores = [], []
+            names, scores, agreeing = [], [], []
             # A few texts at a time, so that windows never take much more memory than the texts.
             for at in range(0, len(texts), 64):
                 windows, counts = byte_windows([x.encode() for x in texts.iloc[at:at + 64]])
                 starts = np.cumsum(counts) - counts
-                means = np.add.reduceat(network.log_probabilities(windows), starts) / counts[:, None]
+                found = network.log_probabilities(windows)
+                means = np.add.reduceat(found, starts) / counts[:, None]
                 likely = np.exp(means - means.max(axis=1, keepdims=True))
-                names.append(languages[likely.argmax(axis=1)])
+                best = likely.argmax(axis=1)
+                names.append(languages[best])
+                alike = found.argmax(axis=1) == np.repeat(best, counts)
+                agreeing.append(np.add.reduceat(alike.astype(float), starts) / counts)
                 scores.append((1 / likely.sum(axis=1)).astype(float))
             return pd.DataFrame({"language": np.concatenate(names) if names else [],
-                                 "score": np.concatenate(scores) if scores else []})
+                                 "score": np.concatenate(scores) if scores else [],
+                                 "agreeing": np.concatenate(agreeing) if agreeing else []})
 
         has_letter = F.coalesce(text.rlike("\\p{L}"), F.lit(False))
-        none = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        none = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"),
+                        F.lit(0.0).alias("agreeing"))
         return F.when(has_letter, language(F.coalesce(text, F.lit("")))).otherwise(none)
 
 
-def train(documents: DataFrame, most_each: int = 1500, windows_each: int = 2, most_languages: int = 500
-          ) -> LanguageModel | None:
+def train(documents: DataFrame, most_each: int = 1500, windows_each: int = 2, most_rows: int = 100_000,
+          least_each: int = 20) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of documents that are not held out.
 
-    About ``most_each`` documents of a language are used at most, chosen by a hash, with ``windows_each`` windows from
-    random places of each text. Of more than ``most_languages`` labels the most frequent ones are learnt. None if no
-    document has a label and a letter.
+    Every label is learnt. About ``most_each`` documents of a language are used at most, chosen by a hash, with
+    ``windows_each`` windows from random places of each text. With many languages it is fewer, so that they stay about
+    ``most_rows`` together, but never less than ``least_each``. None if no document has a label and a letter.
     """
     labelled = documents.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
-    shares = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).select(
-        "lang", (F.lit(float(most_each)) / F.col("count")).alias("share"))
+    counts = labelled.groupBy("lang").count()
+    each = max(least_each, min(most_each, most_rows // max(1, counts.count())))
+    shares = counts.select("lang", (F.lit(float(each)) / F.col("count")).alias("share"))
     draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 32)) / F.lit(float(1 << 32))
     place = F.pmod(F.xxhash64("doc_id", "nth"), F.greatest(F.lit(1), F.length("text") - WINDOW_BYTES // 2)) + 1
-    rows = labelled.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select(
+    rows = labelled.join(shares, "lang").filter(draw < F.col("share")).select(
         "doc_id", "lang", "text", F.explode(F.sequence(F.lit(1), F.lit(windows_each))).alias("nth")).select(
         "doc_id", "nth", "lang", F.substring("text", place.cast("int"), F.lit(WINDOW_BYTES)).alias("part")).filter(
         F.col("part").rlike("\\p{L}")).toPandas().sort_values(["doc_id", "nth", "part"])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections.abc import Iterable
+from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -11,7 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.guess_cost import guess_cost
+from roadlens.llm.guess_cost import GuessCost
+from roadlens.llm.source_divergence import count_terms
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
                     re.IGNORECASE | re.ASCII)
@@ -26,7 +29,11 @@ CREDENTIAL = re.compile(
 KINDS = ("assign", "access", "hex", "guess")
 # Values that take more guesses than this power of ten are secrets, not placeholders.
 SECRET_COST = 8.0
-LONGEST_VALUE = 256
+# Words of the documents that an attacker is taken to know, and the fewest documents that each must occur in. Longer runs
+# of letters are no words.
+MOST_WORDS = 20_000
+LEAST_DOCUMENTS = 10
+LONGEST_WORD = 40
 
 
 class Span(NamedTuple):
@@ -35,11 +42,25 @@ class Span(NamedTuple):
     end: int
 
 
-def secret_spans(text: str) -> list[Span]:
+def common_words(documents: DataFrame, most: int = MOST_WORDS) -> list[str]:
+    """The words that most documents use, most frequent first; at most ``most`` of them are sent to the driver."""
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.lit("").alias("lang"), F.lit("").alias("source"))
+    counts = count_terms(texts).groupBy("term").agg(F.sum("documents").alias("documents")).filter(
+        (F.col("documents") >= LEAST_DOCUMENTS) & F.length("term").between(3, LONGEST_WORD))
+    return [row["term"] for row in counts.orderBy(F.desc("documents"), "term").limit(most).collect()]
+
+
+@lru_cache(maxsize=4)
+def _guess_cost(words: tuple[str, ...]) -> GuessCost:
+    """The worker's own costs, kept from one batch to the next."""
+    return GuessCost(words)
+
+
+def secret_spans(text: str, words: tuple[str, ...] = ()) -> list[Span]:
     """Spans of all secrets in ``text``, in code points, sorted by start and kind.
 
     ``assign``, ``access`` and ``hex`` have known forms. ``guess`` spans hold values beside a credential word that none
-    of those covers as a whole and that are hard to guess. Values beyond ``LONGEST_VALUE`` are no passwords but still secrets.
+    of those covers as a whole and that are hard to guess, for an attacker who also knows ``words``.
     """
     spans = [Span("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [Span("hex", *m.span()) for m in HEX.finditer(text)]
@@ -50,44 +71,50 @@ def secret_spans(text: str) -> list[Span]:
         starts, reached = [x.start for x in known], [0, *accumulate((x.end for x in known), max)]
         for match in CREDENTIAL.finditer(text):
             start, end = match.span(match.lastindex)
-            if reached[bisect_right(starts, start)] < end and (
-                    end - start > LONGEST_VALUE or guess_cost(text[start:end]) >= SECRET_COST):
+            if reached[bisect_right(starts, start)] < end and _guess_cost(words)(
+                    text[start:end], SECRET_COST) >= SECRET_COST:
                 spans.append(Span("guess", start, end))
     return sorted(spans, key=lambda x: (x.start, KINDS.index(x.kind)))
 
 
-def redacted(text: str) -> str:
+def redacted(text: str, words: tuple[str, ...] = ()) -> str:
     """``text`` with a mark of its kind in place of each secret; overlapping secrets share one mark."""
     parts, done = [], 0
-    for kind, start, end in secret_spans(text):
+    for kind, start, end in secret_spans(text, words):
         if start >= done:
             parts += [text[done:start], f"[{kind}]"]
         done = max(done, end)
     return "".join(parts) + text[done:]
 
 
-def find_secrets(text: Column) -> Column:
+def find_secrets(text: Column, words: Iterable[str] = ()) -> Column:
     """``array<struct<kind, start, end>>`` of the secrets in a text column; null texts have none."""
+    words = tuple(words)
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([[x._asdict() for x in secret_spans(text or "")] for text in texts], dtype=object)
+        return pd.Series([[x._asdict() for x in secret_spans(text or "", words)] for text in texts], dtype=object)
 
     return spans(text)
 
 
-def redact(text: Column) -> Column:
+def redact(text: Column, words: Iterable[str] = ()) -> Column:
     """``redacted`` of a text column; null stays null."""
+    words = tuple(words)
 
     @F.pandas_udf("string")
     def marked(texts: pd.Series) -> pd.Series:
-        return texts.map(redacted, na_action="ignore")
+        return texts.map(lambda text: redacted(text, words), na_action="ignore")
 
     return marked(text)
 
 
 def secret_digests(documents: DataFrame) -> DataFrame:
-    """Counts of the known forms, a digest of their spans, and all spans as text, for each document."""
+    """Counts of the known forms, a digest of their spans, and all spans as text, for each document.
+
+    Ordinary words of the documents are no secrets. Repeated rows have a result each; an empty table has none.
+    """
+    words = common_words(documents)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
@@ -97,7 +124,7 @@ def secret_digests(documents: DataFrame) -> DataFrame:
 
     spans = F.col("found")
     known = F.filter(spans, lambda x: x.kind != "guess")
-    return documents.select("doc_id", find_secrets(F.col("text")).alias("found")).select(
+    return documents.select("doc_id", find_secrets(F.col("text"), words).alias("found")).select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"),
         listed(spans).alias("spans"))
 

@@ -26,7 +26,7 @@ def corpus(spark, tmp_path_factory):
     # The credential is made up.
     secret = texts[0][:-1] + " pwd=vR8#kq!Lz2 " + texts[2]
     odd = [(300, None, "aa"), (301, "", None), (302, "123 456", "bb"), (303, texts[4], None), (303, texts[4], None),
-           (304, secret, "aa"), (None, texts[6] + " " + texts[8], "aa"), (305, texts[10] * 300, "aa")]
+           (306, " ".join([texts[0]] * 4 + [texts[1]] * 4), "aa"), (304, secret, "aa"), (None, texts[6] + " " + texts[8], "aa"), (305, texts[10] * 300, "aa")]
     folder = str(tmp_path_factory.mktemp("corpus"))
     documents(spark, [*zip(range(300), texts, languages), *odd]).write.parquet(f"{folder}/documents.parquet")
     labels = [(i, int(i < 200)) for i in range(300)]
@@ -42,7 +42,7 @@ def test_each_stage_keeps_the_clean_documents(spark, corpus):
         assert docs.dtypes == spark.read.parquet(f"{corpus}/documents.parquet").dtypes
         kept[name] = [x["doc_id"] for x in docs.select("doc_id").collect()]
     prose = set(range(200))
-    # Texts without a letter have no language.
+    # Texts without a letter have no language, and document 306 is written in two.
     assert sorted(x or -1 for x in kept["language"] if x != 0) == [-1, *range(1, 300), 303, 303, 304, 305]
     # Document 305 says the same 300 times, unlike all prose that the labels show.
     assert 305 not in kept["quality"]
