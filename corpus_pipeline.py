@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from roadlens.llm import language_id, packing, quality_scores, secret_spans, text_fingerprints
 from roadlens.session import stored
 
-# A text whose windows speak for no language this clearly is a mixture or none.
+# A text that speaks for no language this clearly has none.
 LEAST_LANGUAGE_SCORE = 0.3
+# At least this share of a text's windows must speak for its language; a few windows are too little to tell a mixture.
+LEAST_AGREEING = 0.7
+LEAST_BYTES = 4 * language_id.WINDOW_BYTES
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: without any letter, or alike to several languages.
+    """Drop documents whose language can't be told: without any letter, or written in several languages.
 
     If no label exists to learn from, only null texts and texts without a letter go.
     """
@@ -25,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.filter(F.col("text").rlike("\\p{L}"))
     rows = docs.select(F.struct("*").alias("document"), model.predict(F.col("text")).alias("found"))
     known = (F.col("found.language") != language_id.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
-    return rows.filter(known).select("document.*")
+    whole = (F.col("found.agreeing") >= LEAST_AGREEING) | (F.octet_length("document.text") < LEAST_BYTES)
+    return rows.filter(known & whole).select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of each secret; ``n_chars`` follows the text."""
-    clean = docs.withColumn("text", secret_spans.redact(F.col("text")))
+    clean = docs.withColumn("text", secret_spans.redact(F.col("text"), secret_spans.common_words(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
