@@ -14,7 +14,7 @@ from roadlens.session import stored
 # A text that speaks for no language this clearly has none.
 LEAST_LANGUAGE_SCORE = 0.3
 # At least this share of a text's windows must speak for its language; a few windows are too little to tell a mixture.
-LEAST_AGREEING = 0.7
+LEAST_AGREEING = 0.6
 LEAST_BYTES = 4 * language_id.WINDOW_BYTES
 
 
