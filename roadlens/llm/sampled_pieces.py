@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 # Stands for a space within pieces.
 SPACE = chr(0x2581)
 # Cuts of chunks kept by a worker, which starts anew when it has more.
-MOST_CHUNKS = 400_000
+MOST_CHUNKS = 120_000
 LONGEST_CHUNK = 100
 # Characters up to which looking through the whole agenda is faster than a heap.
 LONGEST_SCANNED = 40
