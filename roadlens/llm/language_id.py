@@ -78,7 +78,8 @@ def train(documents: DataFrame, most_each: int = 1500, windows_each: int = 2, mo
     shares = counts.select("lang", (F.lit(float(each)) / F.col("count")).alias("share"))
     draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 32)) / F.lit(float(1 << 32))
     place = F.pmod(F.xxhash64("doc_id", "nth"), F.greatest(F.lit(1), F.length("text") - WINDOW_BYTES // 2)) + 1
-    rows = labelled.join(shares, "lang").filter(draw < F.col("share")).select(
+    # The model holds a class for each label, so their table is small as well, and texts stay where they are.
+    rows = labelled.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select(
         "doc_id", "lang", "text", F.explode(F.sequence(F.lit(1), F.lit(windows_each))).alias("nth")).select(
         "doc_id", "nth", "lang", F.substring("text", place.cast("int"), F.lit(WINDOW_BYTES)).alias("part")).filter(
         F.col("part").rlike("\\p{L}")).toPandas().sort_values(["doc_id", "nth", "part"])

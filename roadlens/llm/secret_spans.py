@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.guess_cost import GuessCost
 from roadlens.llm.source_divergence import count_terms
+from roadlens.session import stored
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
                     re.IGNORECASE | re.ASCII)
@@ -34,6 +35,7 @@ SECRET_COST = 8.0
 MOST_WORDS = 20_000
 LEAST_DOCUMENTS = 10
 LONGEST_WORD = 40
+STEPS_TO_DOUBLE = 16
 
 
 class Span(NamedTuple):
@@ -43,11 +45,23 @@ class Span(NamedTuple):
 
 
 def common_words(documents: DataFrame, most: int = MOST_WORDS) -> list[str]:
-    """The words that most documents use, most frequent first; at most ``most`` of them are sent to the driver."""
+    """The words that most documents use, most frequent first; at most ``most`` of them.
+
+    Words are counted by how common they are, in steps, and only whole steps are taken, so the driver never receives more
+    words than it keeps.
+    """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.lit("").alias("lang"), F.lit("").alias("source"))
-    counts = count_terms(texts).groupBy("term").agg(F.sum("documents").alias("documents")).filter(
-        (F.col("documents") >= LEAST_DOCUMENTS) & F.length("term").between(3, LONGEST_WORD))
-    return [row["term"] for row in counts.orderBy(F.desc("documents"), "term").limit(most).collect()]
+    counts = stored(count_terms(texts).groupBy("term").agg(F.sum("documents").alias("documents")).filter(
+        (F.col("documents") >= LEAST_DOCUMENTS) & F.length("term").between(3, LONGEST_WORD)), "common-words")
+    step = F.floor(F.log2("documents") * STEPS_TO_DOUBLE)
+    lowest, taken = None, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row["step"]
+    found = counts.filter(step >= lowest).collect() if lowest is not None else []
+    return [row["term"] for row in sorted(found, key=lambda row: (-row["documents"], row["term"]))]
 
 
 @lru_cache(maxsize=4)
