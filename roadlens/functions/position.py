@@ -108,3 +108,25 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+# Steps of the curve along each axis, as a power of two, and masks that spread a number's bits to every second place.
+CURVE_BITS = 16
+SPREAD_MASKS = ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555))
+
+
+def curve_position(lat: Column | str, lon: Column | str) -> Column:
+    """Place along a curve that passes through all of the map and stays in one area for long (Z-order).
+
+    Rows sorted by it lie beside their neighbours, so files and row groups cover small areas. Values beyond the map count
+    as its edge.
+    """
+
+    def steps(value: Column | str, limit: int) -> Column:
+        share = (col_of(value) + limit) / (2 * limit)
+        bits = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * ((1 << CURVE_BITS) - 1))
+        for shift, mask in SPREAD_MASKS:
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return steps(lon, 180).bitwiseOR(F.shiftleft(steps(lat, 90), 1))

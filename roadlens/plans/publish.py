@@ -17,7 +17,7 @@ from roadlens.plans.accident_set import PERIOD_END, accident_slices_sql
 from roadlens.plans.curation import curated_accidents
 from roadlens.plans.extracts import accident_extract
 from roadlens.schemas import KEY
-from roadlens.session import scratch_path
+from roadlens.session import scratch_path, stored
 from roadlens.sinks import outputs
 from roadlens.sinks.versioned import Change, VersionedTables
 from roadlens.sources.tables import as_known_on, tables_of
@@ -88,7 +88,7 @@ def accident_point_table(spark: SparkSession, source_dir: str, out_dir: str | No
                          as_of: dt.date = PERIOD_END) -> DataFrame:
     """Replace the point table (Parquet here; see :func:`roadlens.sinks.outputs.write_point_table_jdbc`)."""
     path = (out_dir or _default_out(spark, "points")).rstrip("/")
-    outputs.write_point_parquet(curated_accidents(spark, source_dir, as_of), path)
+    outputs.write_point_parquet(stored(curated_accidents(spark, source_dir, as_of), "curated"), path)
     return spark.read.parquet(path)
 
 

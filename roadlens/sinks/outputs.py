@@ -4,7 +4,7 @@
   written (dynamic partition overwrite), so a rerun of one year leaves the others untouched.
 * Analytics Parquet: every year in one data set, without four of the victim counts.
 * Point table: located rows, lower-case column names, an EWKT point in SRID 4674 and a row index; written to a
-  database over JDBC (the table is replaced) or to Parquet.
+  database over JDBC (the table is replaced) or to Parquet, sorted so that neighbours share files.
 
 Write failures raise; nothing is only logged.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.position import point_ewkt
+from roadlens.functions.position import curve_position, point_ewkt
 from roadlens.schemas import ANALYTICS_DROPPED, OPEN_DATA_COLUMNS
 
 # CSV options that keep text exactly: no trimming, quotes escaped by doubling, empty strings written as "".
@@ -85,5 +85,13 @@ def write_point_table_jdbc(curated: DataFrame, url: str, table: str, properties:
      .jdbc(url, table, properties=properties or {}))
 
 
-def write_point_parquet(curated: DataFrame, path: str, year_col: str = "ANO") -> None:
-    point_frame(curated, year_col).write.mode("overwrite").parquet(path)
+def write_point_parquet(curated: DataFrame, path: str, year_col: str = "ANO", files: int | None = None) -> None:
+    """Write the point rows so that each file covers a small area, and a map of one area reads few files.
+
+    Finding the borders between files reads the coordinates first, so ``curated`` should be a stored table. ``files`` is
+    their number, by default what the size of the data asks for.
+    """
+    place = curve_position("latitude", "longitude")
+    points = point_frame(curated, year_col)
+    dealt = points.repartitionByRange(files, place) if files else points.repartitionByRange(place)
+    dealt.sortWithinPartitions(place).write.mode("overwrite").parquet(path)

@@ -1,11 +1,14 @@
 """Sinks and sources: round trips through CSV, Parquet and XLSX, the marker quarantine and JDBC range splitting."""
 
 import datetime as dt
+import glob
 import io
 import os
+import random
 import tempfile
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +151,18 @@ def test_jdbc_ranges_cover_every_integer_date_once():
     assert len(covering) == 1
     assert period_predicates("d", dt.date(2021, 1, 1), dt.date(2021, 1, 2), 8) == [
         "d BETWEEN 20210101 AND 20210101", "d BETWEEN 20210102 AND 20210102"]
+
+
+def test_a_map_of_a_small_area_reads_few_files(spark, tmp_path):
+    """Points made up for the test, all over the state and a little beyond the map."""
+    rng = random.Random(1)
+    rows = [(rng.uniform(-25, -20), rng.uniform(-53, -45), 2024) for _ in range(20_000)] + [(95.0, 200.0, 2024)]
+    path = str(tmp_path / "points")
+    outputs.write_point_parquet(spark.createDataFrame(rows, "LATITUDE double, LONGITUDE double, ANO int"), path, files=64)
+    assert spark.read.parquet(path).count() == len(rows)
+    area, read, files = ((-23.0, -22.7), (-47.2, -46.9)), 0, glob.glob(f"{path}/*.parquet")
+    for file in files:
+        columns = pq.ParquetFile(file).metadata.row_group(0).to_dict()["columns"]
+        ranges = [columns[i]["statistics"] for i in (0, 1)]
+        read += all(x["min"] <= high and x["max"] >= low for x, (low, high) in zip(ranges, area))
+    assert len(files) >= 60 and read <= 4

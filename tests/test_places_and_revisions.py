@@ -13,7 +13,8 @@ from made_up import UPDATED, accident, occurrence, tables
 from roadlens.operators.dimensions import Dimension
 from roadlens.operators.nearest import nearest_place
 from roadlens.operators.preceding import preceding_events
-from roadlens.plans import combinations, exclusions, map_tiles, restatements, road_recovery, secondary
+from roadlens.plans import combinations, exclusions, history, map_tiles, restatements, road_recovery, secondary
+from roadlens.schemas import OCCURRENCE
 
 
 def _distance(a, b):
@@ -160,3 +161,14 @@ def test_every_reason_for_an_exclusion_is_listed(spark):
         (1, True, None), (2, False, "accident_status,occurrence_status,road,date"),
         (3, False, "not_reported,outside_concession,not_located"), (4, False, "accident_status,no_occurrence"),
         (5, False, "occurrence_status"), (6, True, None)]
+
+
+def test_history_keeps_only_versions_that_changed_something(spark):
+    days = [dt.datetime(2024, 1, day) for day in range(1, 6)]
+    rows = [
+        occurrence(1, dt_atualizacao=days[0], cod_status="A", num_km=None), occurrence(1, dt_atualizacao=days[1], cod_status="A"),
+        occurrence(1, dt_atualizacao=days[1], cod_status="A", num_km=3), occurrence(1, dt_atualizacao=days[2], cod_status="A"),
+        occurrence(1, dt_atualizacao=days[3]), occurrence(1, dt_atualizacao=days[3], nome_municipio=None)]
+    found = history.version_history(spark.createDataFrame(rows * 2, OCCURRENCE)).orderBy("version")
+    assert [(r["version"], r["valid_from"], r["valid_to"], r["num_km"], r["changed_columns"]) for r in found.collect()] == [
+        (1, days[0], days[1], None, None), (2, days[1], days[3], 12, "num_km"), (3, days[3], None, 12, "cod_status")]
