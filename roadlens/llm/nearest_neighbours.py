@@ -43,18 +43,18 @@ def build_index(vectors: DataFrame, id_column: str = "vec_id", vector_column: st
         nodes, node = np.unique(matrix[first], axis=0, return_inverse=True)
         by_node = np.argsort(node.ravel(), kind="stable")
         ends = np.cumsum(np.bincount(node.ravel(), minlength=len(nodes)))
-        edges, entry = proximity_graph.build(proximity_graph.lifted(nodes), degree, beam, relax)
+        edges, entries = proximity_graph.build(nodes, degree, beam, relax)
         return pd.DataFrame({
             "shard": group["shard"].iloc[0], "node": np.arange(len(nodes)), "vector": list(nodes),
             "edges": [row[row != proximity_graph.NONE] for row in edges],
-            "ids": np.split(ids[first][by_node], ends[:-1]), "entry": np.arange(len(nodes)) == entry})
+            "ids": np.split(ids[first][by_node], ends[:-1]), "entry": np.isin(np.arange(len(nodes)), entries)})
 
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     schema = "shard int, node int, vector array<float>, edges array<int>, ids array<long>, entry boolean"
     return stored(sharded.groupBy("shard").applyInPandas(graph, schema), "vector-index")
 
 
-def search_index(index: DataFrame, queries: DataFrame, neighbours: int = 20, beam: int = 128,
+def search_index(index: DataFrame, queries: DataFrame, neighbours: int = 20, beam: int = 192,
                  block_rows: int = 50_000) -> DataFrame:
     """The nearest vectors found for each query: ``query_id, rank, vec_id, score``.
 
@@ -84,16 +84,17 @@ def search_index(index: DataFrame, queries: DataFrame, neighbours: int = 20, bea
 def _answers(nodes: pd.DataFrame, questions: pd.DataFrame, neighbours: int, beam: int) -> Iterator[pd.DataFrame]:
     """The nearest ids in one shard for each question, a block of questions at a time."""
     vectors = np.stack(nodes["vector"].to_numpy())
-    points, exact, ids = proximity_graph.lifted(vectors), vectors.astype(np.float64), nodes["ids"].to_numpy()
+    (points, _), exact = proximity_graph.scaled(vectors), vectors.astype(np.float64)
+    ids = nodes["ids"].to_numpy()
     edges = np.full((len(nodes), max(1, max(map(len, nodes["edges"])))), proximity_graph.NONE, np.int64)
     for row, ends in zip(edges, nodes["edges"]):
         row[:len(ends)] = ends
-    entry = int(nodes["entry"].to_numpy().argmax())
+    entries = np.flatnonzero(nodes["entry"])
     for at in range(0, len(questions), QUERIES_AT_ONCE):
         some = questions.iloc[at:at + QUERIES_AT_ONCE]
         asked = np.stack(some["vector"].to_numpy())
-        level = np.hstack([asked, np.zeros((len(asked), 1), np.float32)])
-        found, _ = proximity_graph.search(points, edges, level, entry, max(beam, neighbours + 1))
+        found, _ = proximity_graph.search(
+            points, edges, proximity_graph.directions(asked), entries, max(beam, neighbours + 1))
         rows, places = np.nonzero(found != proximity_graph.NONE)
         found = found[rows, places]
         scores = np.einsum("ij,ij->i", exact[found], asked.astype(np.float64)[rows])

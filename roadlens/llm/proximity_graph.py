@@ -1,13 +1,14 @@
 """A directed proximity graph over the vectors of one shard, built and searched with numpy.
 
-The graph serves searches by largest inner product. Each vector gets one more component that brings all vectors to
-the same length; among vectors of equal length the largest inner product is also the smallest distance, so ordinary
-distance pruning applies.
-
-Points are inserted in batches of growing size. A greedy search from the entry point proposes neighbours for each
-point, and pruning keeps the nearest candidate and drops the candidates that lie ``relax`` times closer to it than to
-the point. What stays are edges in different directions, so a search can leave a cluster again. All steps work on
-whole batches of points at once.
+The graph serves searches by largest inner product. For any query the best answers are mostly long vectors, so long ones
+are inserted first: points go in by classes of length, at random within a class, in batches of growing size. A greedy
+search by inner product proposes neighbours for each point among those already there. Pruning by direction keeps the
+nearest candidate and drops the candidates that lie ``relax`` times closer to it than to the point. What stays are edges
+in different directions, so a search can leave a cluster again.
+
+Half of a point's edges are the ones that it got on insertion. They lead to vectors as long or longer and are never
+replaced. The other half also takes edges back from later points and is pruned again when full. All steps work on whole
+batches of points at once.
 """
 
 from __future__ import annotations
@@ -17,26 +18,45 @@ import numpy as np
 NONE = -1
 
 
-def lifted(vectors: np.ndarray) -> np.ndarray:
-    """``vectors`` with one more component, so that all have the length of the longest."""
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    return np.hstack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]]).astype(np.float32)
+# Lengths within a class differ by at most this factor.
+CLASS_WIDTH = 1.25
+# Searches start from this many points of the longest classes.
+ENTRIES = 64
 
 
-def search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entry: int, beam: int,
+def scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``vectors`` divided by the length of the longest, and their lengths then; this keeps the order of products."""
+    exact = vectors.astype(np.float64)
+    exact /= np.abs(exact).max()
+    lengths = np.sqrt(np.einsum("ij,ij->i", exact, exact))
+    return (exact / lengths.max()).astype(np.float32), lengths / lengths.max()
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """``vectors``, none of them zero, each divided by its own length."""
+    exact = vectors.astype(np.float64)
+    exact /= np.abs(exact).max(axis=1, keepdims=True)
+    return (exact / np.linalg.norm(exact, axis=1, keepdims=True)).astype(np.float32)
+
+
+def search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int,
            step: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` best points found for each query, best first, and their inner products.
 
-    The search expands the ``step`` best unexpanded points of each query at a time and ends when all points of its
-    beam are expanded. Unused places hold ``NONE`` and minus infinity.
+    The search starts from up to ``beam`` of the ``entries``. It expands the ``step`` best unexpanded points of each
+    query at a time and ends when all points of its beam are expanded. Unused places hold ``NONE`` and minus infinity.
     """
     n_queries = len(queries)
     ids = np.full((n_queries, beam), NONE, np.int64)
     scores = np.full((n_queries, beam), -np.inf, np.float32)
     expanded = np.ones((n_queries, beam), bool)
-    ids[:, 0], scores[:, 0], expanded[:, 0] = entry, queries @ points[entry], False
+    entries = entries[:beam]
+    ids[:, :len(entries)], expanded[:, :len(entries)] = entries, False
+    scores[:, :len(entries)] = queries @ points[entries].T
+    best = np.argsort(-scores, axis=1)
+    ids, scores = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
     seen = np.zeros((n_queries, len(points)), bool)
-    seen[:, entry] = True
+    seen[:, entries] = True
     active = np.arange(n_queries)
     while len(active):
         fresh = ~expanded[active]
@@ -70,19 +90,21 @@ def search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entry: in
 
 
 def pruned(points: np.ndarray, centres: np.ndarray, candidates: np.ndarray, degree: int, relax: float) -> np.ndarray:
-    """For each centre, up to ``degree`` of its candidates that lie in different directions, nearest first."""
-    square = float(points[0] @ points[0])
+    """For each centre, up to ``degree`` of its candidates that lie in different directions, nearest first.
+
+    All points have length 1.
+    """
     candidates = np.where(candidates == centres[:, None], NONE, candidates)
     candidates = np.sort(candidates, axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = NONE
     near = points[candidates]
-    to_centre = 2 * (square - np.matmul(near, points[centres][:, :, None])[:, :, 0])
+    to_centre = 2 * (1 - np.matmul(near, points[centres][:, :, None])[:, :, 0])
     to_centre[candidates == NONE] = np.inf
     order = np.argsort(to_centre, axis=1)
     candidates = np.take_along_axis(candidates, order, 1)
     to_centre = np.take_along_axis(to_centre, order, 1)
     near = np.take_along_axis(near, order[:, :, None], 1)
-    between = 2 * (square - np.matmul(near, near.transpose(0, 2, 1)))
+    between = 2 * (1 - np.matmul(near, near.transpose(0, 2, 1)))
     left = np.isfinite(to_centre)
     kept = np.full((len(centres), degree), NONE, np.int64)
     every = np.arange(len(centres))
@@ -98,21 +120,25 @@ def pruned(points: np.ndarray, centres: np.ndarray, candidates: np.ndarray, degr
     return kept
 
 
-def build(points: np.ndarray, degree: int, beam: int, relax: float, most: int = 512) -> tuple[np.ndarray, int]:
-    """Edges (one row of ``degree`` places for each point) and the entry point of the graph over ``points``."""
-    n = len(points)
+def build(vectors: np.ndarray, degree: int, beam: int, relax: float, most: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (one row of ``degree`` places for each vector) and the points from which searches start."""
+    n, half = len(vectors), degree // 2
+    points, lengths = scaled(vectors)
+    aims = directions(vectors)
     edges = np.full((n, degree), NONE, np.int64)
-    entry = int((points @ points.mean(axis=0)).argmax())
-    order = np.random.default_rng(0).permutation(n)
-    order = np.concatenate([[entry], order[order != entry]])
+    # The columns behind the first half; writing to them changes the edges.
+    returned = edges[:, half:]
+    length_class = np.floor(-np.log(np.maximum(lengths, np.finfo(float).tiny)) / np.log(CLASS_WIDTH))
+    order = np.lexsort([np.random.default_rng(0).random(n), length_class])
     done = 1
     while done < n:
         batch = order[done:done + min(done, most)]
+        found, _ = search(points, edges, aims[batch], order[:min(done, ENTRIES)], beam)
         done += len(batch)
-        found, _ = search(points, edges, points[batch], entry, beam)
-        edges[batch] = pruned(points, batch, found, degree, relax)
-        _link_back(points, edges, batch, degree, relax)
-    return edges, entry
+        chosen = pruned(aims, batch, found, degree - half, relax)
+        edges[batch, :half], returned[batch] = chosen[:, :half], chosen
+        _link_back(aims, returned, batch, degree - half, relax)
+    return edges, order[:ENTRIES]
 
 
 def _link_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray, degree: int, relax: float) -> None:

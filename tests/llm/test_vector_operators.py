@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from roadlens.llm import proximity_graph
 from roadlens.llm.embedding_duplicates import bucket_codes, find_duplicates, hadamard
 from roadlens.llm.grouping import roots
 from roadlens.llm.nearest_neighbours import build_index, search_index
@@ -46,6 +47,24 @@ def test_search_finds_nearest_with_ties_by_id(spark, vectors):
     assert found["query_id"].nunique() == 27 and np.mean(hits) >= 0.95
 
 
+@pytest.mark.parametrize("spread", [0, 0.1, 0.5, 1])
+def test_graph_finds_the_largest_products_for_vectors_of_unequal_length(spread):
+    rng = np.random.default_rng(4)
+    aims = proximity_graph.directions(rng.normal(size=(2300, 48)))
+    vectors, queries = aims[:2000] * rng.lognormal(0, spread, (2000, 1)).astype(np.float32), aims[2000:]
+    edges, entries = proximity_graph.build(vectors, degree=48, beam=100, relax=1.2)
+    found, _ = proximity_graph.search(proximity_graph.scaled(vectors)[0], edges, queries, entries, beam=192)
+    best = np.argsort(-(queries @ vectors.T), axis=1)[:, :20]
+    assert np.mean([np.isin(a, b[:20]).mean() for a, b in zip(best, found)]) >= 0.95
+
+
+def test_graph_takes_very_long_and_very_short_vectors():
+    vectors = np.array([[3e38, 3e38], [1e-40, 0], [1, 2], [-1e30, 1]], np.float32)
+    edges, entries = proximity_graph.build(vectors, degree=4, beam=4, relax=1.2)
+    found, _ = proximity_graph.search(proximity_graph.scaled(vectors)[0], edges, vectors[:1] / 3e38, entries, beam=4)
+    assert found[0, 0] == 0 and sorted(found[0]) == [0, 1, 2, 3]
+
+
 def test_search_returns_all_candidates_of_a_small_table(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 1, ""), (1, [2.0, 0.0], 1, ""), (2, [0.0, 1.0], 1, "")], SCHEMA)
     index = build_index(table)
