@@ -111,7 +111,8 @@ def _answers(nodes: pd.DataFrame, questions: pd.DataFrame, neighbours: int, beam
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every embedding whose id is divisible by 20.
 
-    Vectors that are null, zero or hold null or non-finite components take no part.
+    Vectors that are null, zero or hold null or non-finite components take no part, nor do vectors with another number
+    of components than most.
     """
     index = build_index(spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding"))
     queries = index.select(F.explode("ids").alias("query_id"), "vector").filter(F.col("query_id") % 20 == 0)
