@@ -75,7 +75,8 @@ def find_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column
     Rows link when their labels are equal and not null and their cosine in double precision is at least
     ``similarity``. ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id reachable,
     and ``kept`` marks the row with that id. Vectors that are null, zero or hold null or non-finite components,
-    vectors with another number of components than most, and rows without a label, link with nothing. Repeated rows are copies of each other and all stay in the result.
+    vectors with another number of components than most, and rows without a label, link with nothing.
+    Repeated rows are copies of each other and all stay in the result.
     """
     rows = vectors.select(F.col(id_column).alias("vec_id"), F.col(vector_column).alias("embedding"),
                           F.col(label_column).alias("label"))
