@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 import oracle
@@ -157,3 +158,21 @@ def test_cause_imputation_finds_causes_that_follow_from_other_attributes(spark,
     commonest = rows.filter(~tested).groupBy("cause").count().orderBy(F.desc("count"), "cause").first()["cause"]
     right = (pairs["cause"] == pairs["predicted_cause"]).mean()
     assert right > 0.6 and right > 1.5 * (pairs["cause"] == commonest).mean()
+
+
+def test_models_learn_only_from_features_that_vary(spark):
+    rows = spark.range(8).select(
+        *[F.lit("same").alias(c) for c in models.CATEGORICAL if c != "lighting"],
+        F.when(F.col("id") < 4, "day").otherwise("night").alias("lighting"),
+        F.array(F.lit("CAR")).alias("vehicle_groups"), F.lit(1.0).alias("vehicle_count"), F.col("id").cast("double").alias("km"))
+    features = Pipeline(stages=models._feature_stages(models.CATEGORICAL, models.NUMERIC)).fit(rows).transform(rows)
+    found = {tuple(row["features"].toArray()) for row in features.collect()}
+    assert {len(x) for x in found} == {4} and len(found) == 8
+
+
+def test_models_learn_from_a_single_accident(spark):
+    row = spark.range(1).select(
+        *[F.lit("same").alias(c) for c in models.CATEGORICAL], F.array(F.lit("CAR")).alias("vehicle_groups"),
+        F.lit(1.0).alias("vehicle_count"), F.lit(2.0).alias("km"), F.lit("rain").alias("cause"), *[
+            F.lit(1).alias(c) for c in ("cod_concessionaria", "num_ocorrencia")])
+    assert [r["predicted_cause"] for r in models.predict_causes(models.fit_causes(row), row).collect()] == ["rain"]
