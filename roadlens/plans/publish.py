@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.versions import current_rows
 from roadlens.plans.accident_set import PERIOD_END, accident_slices_sql
 from roadlens.plans.curation import curated_accidents
 from roadlens.plans.extracts import accident_extract
@@ -20,7 +21,7 @@ from roadlens.schemas import KEY
 from roadlens.session import scratch_path, stored
 from roadlens.sinks import outputs
 from roadlens.sinks.versioned import Change, VersionedTables
-from roadlens.sources.tables import as_known_on, tables_of
+from roadlens.sources.tables import SourceTables, as_known_on, tables_of
 
 
 def publish(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt.date = PERIOD_END, years=None,
@@ -92,6 +93,9 @@ def accident_point_table(spark: SparkSession, source_dir: str, out_dir: str | No
     return spark.read.parquet(path)
 
 
+# What decides on an occurrence's place in a release, besides its key and time of arrival.
+RELEASE_COLUMNS = ["cod_status", "ind_relatorio_concessionaria", "ind_fora_concessao", "ind_nao_localizado",
+                   "nome_reduzido_rodovia", "data_ocorrencia"]
 # Ends of the years whose accidents are published as releases.
 RELEASE_DAYS = (dt.date(2024, 12, 31), dt.date(2025, 12, 31), dt.date(2026, 12, 31))
 
@@ -106,6 +110,22 @@ def publish_release(spark: SparkSession, source_dir: str, folder: str, known_on:
         accidents.withColumn("known_on", F.lit(known_on)), by="known_on", replaced=[known_on]))
 
 
+def states_on(tables: SourceTables, days: Iterable[dt.date]) -> SourceTables:
+    """The tables with only the rows and columns that releases of ``days`` are made of.
+
+    Of the rows of a key that arrived between two of the days, only the current one can be part of a release. They are
+    found once for all days, and each release then moves one narrow row for each key and day instead of all columns.
+    """
+    ends = [F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz") for day in sorted(set(days))]
+    arrived = sum((F.when(F.col("dt_atualizacao") < end, 0).otherwise(1) for end in ends), F.lit(0))
+    found = {}
+    for name, columns in (("occurrence", RELEASE_COLUMNS), ("accident", ["cod_status"])):
+        rows = tables.table(name).withColumn("_arrived", arrived).filter(F.col("_arrived") < len(ends))
+        latest = current_rows(rows, key=[*KEY, "_arrived"])
+        found[name] = stored(latest.select(*KEY, "dt_atualizacao", *columns), f"{name}-states")
+    return SourceTables(tables.spark, tables.source_dir, tables.given | found)
+
+
 def read_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The accidents of all releases; ``latest`` marks those of the release with the greatest ``known_on``."""
     accidents = VersionedTables(spark, folder).read("accidents")
@@ -120,9 +140,10 @@ def versioned_publication(spark: SparkSession, source_dir: str, known_on: Iterab
 
     Without ``out_dir`` they go to a fresh folder under the session's checkpoint directory.
     """
-    folder = out_dir or scratch_path(spark, "releases")
-    for day in known_on:
-        publish_release(spark, source_dir, folder, day)
+    folder, days = out_dir or scratch_path(spark, "releases"), list(known_on)
+    states = states_on(tables_of(spark, source_dir), days)
+    for day in days:
+        publish_release(spark, states, folder, day)
     return read_releases(spark, folder)
 
 

@@ -73,3 +73,14 @@ def test_a_release_can_be_published_again(spark, tmp_path):
             ] == [(2024, 1, False), (2025, 1, True), (2025, 2, True)]
     again = publish.versioned_publication(spark, source, [day], folder)
     assert _rows(again) == _rows(found)
+
+
+def test_releases_share_one_narrow_state_for_each_key_and_day(spark):
+    days = [dt.date(2024, 12, 31), dt.date(2025, 12, 31)]
+    arrived = [dt.datetime(2024, 3, 1), dt.datetime(2024, 12, 31, 23), dt.datetime(2025, 2, 1), dt.datetime(2026, 1, 1)]
+    source = tables(spark, occurrence=[occurrence(1, dt_atualizacao=at) for at in arrived],
+                    accident=[accident(1, dt_atualizacao=at) for at in arrived])
+    states = publish.states_on(source, days)
+    for rows in (states.occurrence, states.accident):
+        assert sorted(row["dt_atualizacao"] for row in rows.collect()) == arrived[1:3]
+    assert "desc_local_nivel2" not in states.occurrence.columns
