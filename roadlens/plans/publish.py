@@ -37,7 +37,7 @@ def publish(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt.date =
     curated_accidents(spark, source_dir, as_of, years).write.mode("overwrite").partitionBy("ANO").parquet(
         paths["curated"])
     curated = spark.read.parquet(paths["curated"])
-    outputs.write_open_data_csv(curated, paths["open_data_csv"])
+    outputs.write_open_data_csv(curated, paths["open_data_csv"], dealt=True)
     outputs.write_analytics_parquet(curated, paths["analytics_parquet"])
     if point_jdbc:
         outputs.write_point_table_jdbc(curated, point_jdbc["url"], point_jdbc["table"],

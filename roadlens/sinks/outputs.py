@@ -37,17 +37,19 @@ def open_data_frame(curated: DataFrame, year_col: str = "ANO") -> DataFrame:
     return curated.select(*OPEN_DATA_COLUMNS, F.col(year_col).alias("year"))
 
 
-def write_open_data_csv(curated: DataFrame, path: str, year_col: str = "ANO") -> None:
+def write_open_data_csv(curated: DataFrame, path: str, year_col: str = "ANO", dealt: bool = False) -> None:
     """Write one CSV folder per year under ``path``, replacing only the years present in ``curated``.
 
-    Rows are dealt by year, and a large year is split over several tasks and files.
+    Rows are dealt by year, and a large year is split over several tasks and files. ``dealt`` says that ``curated`` is
+    read from files with one year each, so its rows are written where they are.
     """
     spark = curated.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (open_data_frame(curated, year_col).hint("rebalance", "year").write.mode("overwrite")
-         .partitionBy("year").options(**CSV_OPTIONS).csv(path))
+        rows = open_data_frame(curated, year_col)
+        rows = rows if dealt else rows.hint("rebalance", "year")
+        rows.write.mode("overwrite").partitionBy("year").options(**CSV_OPTIONS).csv(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -166,3 +166,11 @@ def test_a_map_of_a_small_area_reads_few_files(spark, tmp_path):
         ranges = [columns[i]["statistics"] for i in (0, 1)]
         read += all(x["min"] <= high and x["max"] >= low for x, (low, high) in zip(ranges, area))
     assert len(files) >= 60 and read <= 4
+
+
+def test_open_data_rows_that_are_dealt_by_year_are_written_where_they_are(spark, tmp_path):
+    rows = spark.range(30).repartition(3).select(
+        *[F.lit("x").alias(c) for c in OPEN_DATA_COLUMNS], F.lit(2024).alias("ANO"))
+    outputs.write_open_data_csv(rows, f"{tmp_path}/csv", dealt=True)
+    assert len(list((tmp_path / "csv" / "year=2024").glob("*.csv"))) == 3
+    assert spark.read.options(**outputs.CSV_OPTIONS).csv(f"{tmp_path}/csv").count() == 30
