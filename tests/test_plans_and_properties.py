@@ -157,3 +157,11 @@ def test_materialised_current_tables_give_the_same_accidents_and_prune_years(spa
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     plan = _plan(accident_rows(cur, period="slices", years=[2022]))
     assert "PartitionFilters: [isnotnull(year" in plan and "2022" in plan
+
+
+def test_version_step_compares_other_columns_only_where_versions_tie(spark, sf001):
+    from roadlens.operators.versions import current_rows
+
+    lines = _plan(current_rows(spark.read.parquet(f"{sf001}/occurrence.parquet"))).splitlines()
+    sorts = [line for line in lines if " Sort [" in line]
+    assert sorts and not any("desc_local_nivel2" in line for line in sorts)
