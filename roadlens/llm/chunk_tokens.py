@@ -48,7 +48,7 @@ class ChunkTokens:
         self.keeps_space, self.value = keeps_space, value
         alone = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
         self.separator = alone[0] if len(alone) == 1 and not keeps_space else None
-        self.without_normalizer = self._without_normalizer(tokenizer_path)
+        self.without_normalizer = self._without_normalizer()
         self.known: dict[bytes, Any] = {}
         self.older: dict[bytes, Any] = {}
 
@@ -76,7 +76,7 @@ class ChunkTokens:
         self.known.update((chunk, value) for chunk, value in found.items() if len(chunk) <= LONGEST_CHUNK)
         return found
 
-    def _without_normalizer(self, tokenizer_path: str) -> tokenizers.Tokenizer | None:
+    def _without_normalizer(self) -> tokenizers.Tokenizer | None:
         """A tokenizer for lower-case Latin text, if that is all that the normalizer makes of Latin characters.
 
         It gives the same ids in half the time.
@@ -85,10 +85,9 @@ class ChunkTokens:
         if normalizer is None or any(
                 normalizer.normalize_str(char) != char.lower() for char in map(chr, LATIN) if not char.isspace()):
             return None
-        plain = tokenizers.Tokenizer.from_file(tokenizer_path)
-        plain.no_truncation()
-        plain.no_padding()
-        plain.normalizer = tokenizers.normalizers.Sequence([])
+        # The vocabulary is shared, as it takes most of a tokenizer's memory.
+        plain = tokenizers.Tokenizer(self.tokenizer.model)
+        plain.pre_tokenizer = self.tokenizer.pre_tokenizer
         return plain
 
     def _encode(self, chunks: list[bytes]) -> list[list[int]]:

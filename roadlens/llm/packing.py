@@ -12,11 +12,13 @@ import struct
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.bin_patterns import pack_histogram
 from roadlens.llm.chunk_tokens import chunk_tokens
+from roadlens.llm.text_functions import map_texts
 from roadlens.session import stored
 
 # Pieces of one length that are numbered together in one task, about.
@@ -37,14 +39,13 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
     unsigned 32-bit numbers. The tokenizer must be one that drops white space.
     """
 
-    @F.pandas_udf("array<binary>")
-    def cut(text: pd.Series) -> pd.Series:
+    def cut(texts: list[str | None]) -> list[list[bytes]]:
         tokens, size, end = chunk_tokens(tokenizer_path, False, _id_bytes), 4 * capacity, _id_bytes([end_id])
-        ids = (b"".join([*tokens(x or ""), end]) for x in text)
-        return pd.Series([[x[at:at + size] for at in range(0, len(x), size)] for x in ids], dtype=object)
+        ids = (b"".join([*tokens(x or ""), end]) for x in texts)
+        return [[x[at:at + size] for at in range(0, len(x), size)] for x in ids]
 
-    return documents.select(
-        F.col(id_column).alias("doc_id"), F.posexplode(cut(text_column)).alias("piece", "ids")).select(
+    pieces = map_texts(F.col(text_column), cut, "array<binary>", pa.list_(pa.binary()))
+    return documents.select(F.col(id_column).alias("doc_id"), F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id", "piece", (F.col("piece") * F.lit(capacity).cast("long")).alias("start"),
         F.floor(F.octet_length("ids") / 4).alias("length"), "ids")
 

@@ -10,11 +10,13 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.guess_cost import GuessCost
 from roadlens.llm.source_divergence import count_terms
+from roadlens.llm.text_functions import map_texts
 from roadlens.session import stored
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -116,11 +118,10 @@ def redact(text: Column, words: Iterable[str] = ()) -> Column:
     """``redacted`` of a text column; null stays null."""
     words = tuple(words)
 
-    @F.pandas_udf("string")
-    def marked(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: redacted(text, words), na_action="ignore")
+    def marked(texts: list[str | None]) -> list[str | None]:
+        return [None if text is None else redacted(text, words) for text in texts]
 
-    return marked(text)
+    return map_texts(text, marked, "string", pa.string())
 
 
 def secret_digests(documents: DataFrame) -> DataFrame:

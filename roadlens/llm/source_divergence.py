@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,9 @@ from roadlens.session import stored
 # Lower-cases A-Z and turns every ASCII character that is no letter into a space. Other bytes are parts of letters.
 TERM_BYTES = bytes(byte + 32 if 65 <= byte <= 90 else byte if 97 <= byte <= 122 or byte > 127 else 32
                    for byte in range(256))
-# Distinct terms that a task counts before it passes them on.
-MOST_COUNTED = 500_000
+# Distinct terms that a task counts before it passes them on, and how many of them at a time.
+MOST_COUNTED = 150_000
+TERMS_PASSED_ON = 10_000
 # Added to every count, so that a missing term has a share too.
 PRIOR = 5
 # Terms and sources compared together in one task, about.
@@ -38,28 +40,33 @@ def count_terms(documents: DataFrame) -> DataFrame:
     Terms are runs of letters, where every character beyond ASCII counts as a letter.
     """
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+        counted = 0
         for batch in batches:
             for text, *group in zip(batch["text"], batch["lang"], batch["source"]):
                 terms = text.encode().translate(TERM_BYTES).split()
                 occurrences, documents = found[tuple(group)]
+                counted -= len(occurrences)
                 occurrences.update(terms)
                 documents.update(set(terms))
-            if sum(len(occurrences) for occurrences, _ in found.values()) > MOST_COUNTED:
-                yield from rows(found)
-                found.clear()
+                counted += len(occurrences)
+                if counted > MOST_COUNTED:
+                    yield from rows(found)
+                    found.clear()
+                    counted = 0
         yield from rows(found)
 
     def rows(found) -> Iterator[pd.DataFrame]:
         for (lang, source), (occurrences, documents) in found.items():
-            if occurrences:
+            for terms in batched(occurrences, TERMS_PASSED_ON):
                 yield pd.DataFrame({
-                    "lang": lang, "source": source, "term": [term.decode() for term in occurrences],
-                    "occurrences": list(occurrences.values()), "documents": [documents[term] for term in occurrences]})
+                    "lang": lang, "source": source, "term": [term.decode() for term in terms],
+                    "occurrences": [occurrences[term] for term in terms],
+                    "documents": [documents[term] for term in terms]})
 
     return documents.select("text", *GROUP).mapInPandas(
-        counted, "lang string, source string, term string, occurrences long, documents long")
+        count, "lang string, source string, term string, occurrences long, documents long")
 
 
 def _share(count: str, total: str) -> F.Column:

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.grouping import roots
+from roadlens.llm.text_functions import map_texts
 from roadlens.operators.components import connected_components
 from roadlens.session import stored
 
@@ -50,11 +52,10 @@ def fingerprint(text: str, words_each: int, seed: int = 42) -> int:
 def fingerprint_column(text: Column, words_each: int) -> Column:
     """``fingerprint`` of a text column as a signed long; null texts count as empty."""
 
-    @F.pandas_udf("long")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(x or "", words_each) for x in texts], np.uint64).view(np.int64))
+    def fingerprints(texts: list[str | None]) -> np.ndarray:
+        return np.array([fingerprint(x or "", words_each) for x in texts], np.uint64).view(np.int64)
 
-    return fingerprints(text)
+    return map_texts(text, fingerprints, "long", pa.int64())
 
 
 def covering_masks(positions: list[int], distance: int) -> list[int]:
