@@ -19,11 +19,14 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.llm.text_functions import map_texts
+
 # Stands for a space within pieces.
 SPACE = chr(0x2581)
 # Cuts of chunks kept by a worker, which starts anew when it has more.
@@ -184,12 +187,11 @@ def piece_sampler(model_path: str, dropout: float, seed: int) -> PieceSampler:
 def encode_pieces(text: Column, model_path: str, dropout: float = 0.1, seed: int = 0) -> Column:
     """Ids of a text column as ``array<int>``; a null text has no ids."""
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
+    def encoded(texts: list[str | None]) -> list[np.ndarray]:
         sampler = piece_sampler(model_path, dropout, seed)
-        return pd.Series([sampler.encode(x or "") for x in texts], dtype=object)
+        return [sampler.encode(x or "") for x in texts]
 
-    return encoded(text)
+    return map_texts(text, encoded, "array<int>", pa.list_(pa.int32()))
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -206,14 +208,13 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 def checked_pieces(text: Column, model_path: str, dropout: float = 0.1, seed: int = 0) -> Column:
     """``struct<ids, lossless>``: the ids of ``encode_pieces``, each text decoded again at once and compared."""
 
-    @F.pandas_udf("ids array<int>, lossless boolean")
-    def checked(texts: pd.Series) -> pd.DataFrame:
+    def checked(texts: list[str | None]) -> list[tuple[np.ndarray, bool]]:
         sampler = piece_sampler(model_path, dropout, seed)
         ids = [sampler.encode(x or "") for x in texts]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                             "lossless": [sampler.decode(x) == (y or "") for x, y in zip(ids, texts)]})
+        return [(found, sampler.decode(found) == (x or "")) for found, x in zip(ids, texts)]
 
-    return checked(text)
+    return map_texts(text, checked, "ids array<int>, lossless boolean", pa.struct(
+        {"ids": pa.list_(pa.int32()), "lossless": pa.bool_()}))
 
 
 def sampled_document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
