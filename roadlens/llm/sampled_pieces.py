@@ -8,14 +8,8 @@ other cuts. Without dropout the ids are those of the library.
 
 from __future__ import annotations
 
-import heapq
-import math
 import os
-import re
-import struct
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -29,154 +23,46 @@ from roadlens.llm.text_functions import map_texts
 
 # Stands for a space within pieces.
 SPACE = chr(0x2581)
-# Cuts of chunks kept by a worker, which starts anew when it has more.
-MOST_CHUNKS = 120_000
-LONGEST_CHUNK = 100
-# Characters up to which looking through the whole agenda is faster than a heap.
-LONGEST_SCANNED = 40
-NO_MERGE = float("inf")
-# A wait beyond the merges of any text.
-NEVER = 2 ** 62
-DRAWN_AT_ONCE = 512
+# The library takes smaller seeds only.
+SEEDS = 2 ** 32 - 1
 
 
 class PieceSampler:
-    """Encoder of one model file with a dropout share and a seed; ``most_chunks`` bounds the cuts that it remembers."""
+    """Encoder of one model file with a dropout share and a seed.
 
-    def __init__(self, model_path: str, dropout: float, seed: int, most_chunks: int = MOST_CHUNKS):
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    ``most_chunks`` once bounded the cuts that were remembered between texts. None are now, so it changes nothing.
+    """
+
+    def __init__(self, model_path: str, dropout: float, seed: int, most_chunks: int | None = None):
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         ids = range(model.get_piece_size())
         self.raw = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                     else b"" if model.is_control(i) or model.is_unknown(i)
                     else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.ids = {model.id_to_piece(i): i for i in plain}
-        self.costs = {model.id_to_piece(i): -model.get_score(i) for i in plain}
-        self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        # No piece joins a word to the space behind it, nor anything to a character that no piece holds.
-        held = {char for piece in self.ids for char in piece}
-        alone = "".join(char for char in "\n\r\t" if char not in held)
-        self.chunks = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone
-                                 else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.dropout, self.seed, self.most_chunks = dropout, seed, most_chunks
-        # Merges after the last skipped one, and packed ids, by chunk or by chunk and waits before each skipped merge.
-        self.known: dict[str | tuple, tuple[int, bytes]] = {}
+        self.space_bytes = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in SPACE.encode()], np.int32)
+        # A character that no piece holds joins nothing. The library gives it two ids: its leading space and its byte.
+        held = {char for i in ids if not model.is_byte(i) for char in model.id_to_piece(i)}
+        self.alone = next(char for char in map(chr, range(1, 128)) if char not in held)
+        self.dropout, self.seed = dropout, seed
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text``. Each occurrence of a word draws its own merges, from a hash of the text and its place."""
+        """Ids of ``text``. Each occurrence of a word draws its own merges, from a generator that the text seeds."""
         if not text:
             return np.empty(0, np.int32)
-        known = self.known
-        if len(known) > self.most_chunks:
-            known.clear()
+        sentencepiece.set_random_generator_seed(xxhash.xxh64_intdigest(text, self.seed) % SEEDS)
+        found = []
         # A character that looks like the stand-in for a space is spelt in bytes, so that it survives.
-        first, *others = text.split(SPACE)
-        chunks = self.chunks.findall(SPACE + first.replace(" ", SPACE))
-        for part in others:
-            chunks += ["", *self.chunks.findall(part.replace(" ", SPACE))]
-        waits, unknown, parts = self._waits(text), (NEVER + 1, b""), []
-        for chunk, wait in zip(chunks, waits):
-            merges, ids = known.get(chunk, unknown)
-            parts.append(ids if wait >= merges else self._ids(chunk, wait, waits))
-        return np.frombuffer(b"".join(parts), np.int32)
+        for part in f" {text}".split(SPACE):
+            ids = self.model.encode(self.alone + part, return_type="numpy", enable_sampling=True, nbest_size=-1,
+                                    alpha=self.dropout)
+            found += [self.space_bytes, ids[2:]]
+        return np.concatenate(found[1:])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` came from."""
         raw = self.raw
         return b"".join([raw[i] for i in ids.tolist()])[1:].decode()
 
-    def _waits(self, text: str) -> Iterator[int]:
-        """Endless random numbers of merges before the next skipped one, the same for the same text and seed.
-
-        They are what drawing for each merge alone would give, so a cut without a skip needs a single number.
-        """
-        if not self.dropout:
-            yield from repeat(NEVER)
-        bits = np.random.PCG64(xxhash.xxh64_intdigest(text, self.seed))
-        scale = math.log1p(-self.dropout) if self.dropout < 1 else -math.inf
-        while True:
-            shares = ((bits.random_raw(DRAWN_AT_ONCE) >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
-            yield from np.minimum(np.log(shares) / scale, NEVER).astype(np.int64).tolist()
-
-    def _ids(self, chunk: str, wait: int, waits: Iterator[int]) -> bytes:
-        """Packed ids of a chunk; an empty one stands for the character that looks like a space within pieces."""
-        known, drawn, key = self.known, [wait], chunk
-        while (found := known.get(key)) and drawn[-1] < found[0]:
-            key = (chunk, *drawn)
-            drawn.append(next(waits))
-        if found:
-            return found[1]
-        merge = self._merged if len(chunk) <= LONGEST_SCANNED else self._merged_long
-        pieces, left = merge(chunk, drawn, waits)
-        ids = []
-        for piece in pieces or [None]:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.byte_ids[byte] for byte in (piece or SPACE).encode()]
-        packed = struct.pack(f"={len(ids)}i", *ids)
-        if len(chunk) <= LONGEST_CHUNK:
-            known[(chunk, *drawn[:-1]) if len(drawn) > 1 else chunk] = drawn[-1] - left, packed
-        return packed
-
-    def _merged(self, chunk: str, drawn: list[int], waits: Iterator[int]) -> tuple[list[str], int]:
-        """Pieces of ``chunk``, and what is left of the last wait: the best merge first, the left one of equals.
-
-        A merge is skipped after each wait in ``drawn``, which is continued from ``waits``.
-        """
-        symbols, cost = list(chunk), self.costs.get
-        agenda = [cost(a + b, NO_MERGE) for a, b in zip(symbols, symbols[1:])]
-        skips, wait = 0, drawn[0]
-        while agenda and (best := min(agenda)) < NO_MERGE:
-            at = agenda.index(best)
-            if not wait:
-                agenda[at] = NO_MERGE
-                skips += 1
-                if skips == len(drawn):
-                    drawn.append(next(waits))
-                wait = drawn[skips]
-                continue
-            wait -= 1
-            pair = symbols[at] + symbols[at + 1]
-            symbols[at:at + 2] = [pair]
-            del agenda[at]
-            if at:
-                agenda[at - 1] = cost(symbols[at - 1] + pair, NO_MERGE)
-            if at < len(agenda):
-                agenda[at] = cost(pair + symbols[at + 1], NO_MERGE)
-        return symbols, wait
-
-    def _merged_long(self, chunk: str, drawn: list[int], waits: Iterator[int]) -> tuple[list[str], int]:
-        """As ``_merged``, with a heap for the agenda, whose time does not grow with the square of the length."""
-        symbols, costs = list(chunk), self.costs
-        count = len(symbols)
-        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        agenda = [(costs[pair], at, at + 1, pair) for at in range(count - 1)
-                  if (pair := symbols[at] + symbols[at + 1]) in costs]
-        heapq.heapify(agenda)
-        skips, wait = 0, drawn[0]
-        while agenda:
-            _, left, right, pair = heapq.heappop(agenda)
-            if not symbols[left] or after[left] != right or symbols[left] + symbols[right] != pair:
-                continue
-            if not wait:
-                skips += 1
-                if skips == len(drawn):
-                    drawn.append(next(waits))
-                wait = drawn[skips]
-                continue
-            wait -= 1
-            symbols[left], symbols[right] = pair, ""
-            following, previous = after[right], before[left]
-            after[left] = following
-            if following < count:
-                before[following] = left
-                if (wider := pair + symbols[following]) in costs:
-                    heapq.heappush(agenda, (costs[wider], left, following, wider))
-            if previous >= 0 and (wider := symbols[previous] + pair) in costs:
-                heapq.heappush(agenda, (costs[wider], previous, left, wider))
-        return [symbol for symbol in symbols if symbol], wait
-
 
 @lru_cache(maxsize=4)
 def piece_sampler(model_path: str, dropout: float, seed: int) -> PieceSampler:

@@ -1,6 +1,8 @@
 """Token operators against the tokenizer libraries, and packing against its rules. All texts are made up."""
 
 import os
+import random
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -138,6 +140,19 @@ def test_merges_are_skipped_as_often_as_the_dropout_says():
     assert abs(whole / 20_000 - 0.9) < 0.01
 
 
+def test_sampling_takes_little_longer_than_the_library():
+    letters = random.Random(3)
+    texts = [" ".join("".join(letters.choices("aeiounrstl", k=8)) for _ in range(500)) for _ in range(100)]
+    library, sampler = sentencepiece.SentencePieceProcessor(model_file=PIECES), PieceSampler(PIECES, 0.1, 1)
+    seconds = []
+    for encode in (library.encode, sampler.encode):
+        start = time.process_time()
+        for text in texts:
+            encode(text)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 3 * seconds[0]
+
+
 def test_dropout_varies_by_seed_and_decodes_losslessly(documents):
     first, again, other = (encode_pieces(F.col("text"), PIECES, 0.3, seed) for seed in (1, 1, 2))
     rows = documents.select("text", first.alias("a"), again.alias("b"), other.alias("c"),
